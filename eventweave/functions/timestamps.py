@@ -66,3 +66,22 @@ def day_filter(df: DataFrame, key: str, day: str | None, inclusive_end: bool = T
     start, end = day_window(day)
     upper = F.col(key) <= ntz_literal(end) if inclusive_end else F.col(key) < ntz_literal(end)
     return df.where((F.col(key) >= ntz_literal(start)) & upper)
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp.
+
+    Built from the calendar fields, so no session time zone (and no daylight
+    saving gap) is involved; usable as an orderable or subtractable number.
+    """
+    days = F.datediff(ts.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (days * F.lit(86_400_000_000)
+            + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000)
+            + (seconds * F.lit(1_000_000)).cast("long"))
+
+
+def week_start(day: Column) -> Column:
+    """The Monday that starts the week of a date."""
+    return F.date_sub(day, (F.dayofweek(day) + F.lit(5)) % F.lit(7))

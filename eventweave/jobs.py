@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventweave.plans import model
-from eventweave.session import new_run_dir
+from eventweave.functions.text import empty_to_null as _empty_to_null
+from eventweave.functions.timestamps import day_filter as _day_filter
+from eventweave.plans import identity, model, reports
+from eventweave.session import new_run_dir, shared_dir
 from eventweave.sources.tables import read_table
+from eventweave.spec import TableSpec, specs_from_frame
 from eventweave.tables import TableStore
 
 
@@ -21,6 +24,14 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "event_records")
 
 
+def _specs(spark: SparkSession, data_dir: str) -> dict[str, TableSpec]:
+    return specs_from_frame(read_table(spark, data_dir, "table_specs"))
+
+
+def _orgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "organizations")
+
+
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.daily_activity(_events(spark, data_dir))
 
@@ -76,3 +87,107 @@ def join_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.join_null_safe(_base(spark, data_dir))
+
+
+# -- column rules over the history -------------------------------------------
+
+def empty_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history with the batch rule applied: '' stored as NULL in the seven text columns."""
+    spec = _specs(spark, data_dir)["raw_events"]
+    return _empty_to_null(_events(spark, data_dir), spec.text_columns)
+
+
+def day_filter(spark: SparkSession, data_dir: str, day: str = "2025-03-03",
+               inclusive_end: bool = True) -> DataFrame:
+    """History rows received on ``day`` (closed window by default), filtered on the spec's filter_key."""
+    spec = _specs(spark, data_dir)["raw_events"]
+    return _day_filter(_events(spark, data_dir), spec.filter_key, day, inclusive_end)
+
+
+def day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.day_bounds(_events(spark, data_dir))
+
+
+def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.timestamp_to_date_report(_events(spark, data_dir))
+
+
+def coalesce_label(spark: SparkSession, data_dir: str, label: str = "none") -> DataFrame:
+    return reports.coalesce_label(_events(spark, data_dir), label)
+
+
+def length_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged values longer than the raw_events spec allows (trailing spaces ignored)."""
+    spec = _specs(spark, data_dir)["raw_events"]
+    return reports.length_check(_events(spark, data_dir), spec.lengths)
+
+
+# -- reports -------------------------------------------------------------------
+
+def user_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_current_state(_events(spark, data_dir))
+
+
+def active_users_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.active_users_by_org(reports.user_current_state(_events(spark, data_dir)))
+
+
+def events_by_type_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.events_by_type_and_day(_events(spark, data_dir))
+
+
+def org_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.org_enrichment(_events(spark, data_dir), _orgs(spark, data_dir))
+
+
+def orphan_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.orphan_org_names(_events(spark, data_dir), _orgs(spark, data_dir))
+
+
+def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.duplicate_record_report(_events(spark, data_dir))
+
+
+def shared_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.shared_timestamp_report(_events(spark, data_dir))
+
+
+def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.late_record_report(_events(spark, data_dir))
+
+
+def user_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_attribute_changes(_events(spark, data_dir))
+
+
+def deletion_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.deletion_cohorts(_events(spark, data_dir))
+
+
+def time_to_deletion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.time_to_deletion_stats(_events(spark, data_dir))
+
+
+def top_orgs_by_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_orgs_by_unique_users(_events(spark, data_dir))
+
+
+def plan_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plan_mix_by_day(_events(spark, data_dir))
+
+
+def approx_unique_users_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_unique_users_by_date(_events(spark, data_dir))
+
+
+def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.approx_user_activity_quantiles(_events(spark, data_dir))
+
+
+def heavy_hitter_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.heavy_hitter_orgs(_events(spark, data_dir))
+
+
+def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return identity.identity_resolution(_events(spark, data_dir))
