@@ -40,6 +40,11 @@ def is_object(parsed: Column) -> Column:
     return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
 
 
+def is_object_text(text: Column, parsed: Column) -> Column:
+    """Cheap object test for text already parsed by :func:`parse_json`: valid and starting with '{'."""
+    return F.coalesce(parsed.isNotNull() & (F.left(_trimmed(text), F.lit(1)) == "{"), F.lit(False))
+
+
 def body_records(parsed: Column) -> Column:
     """Records of a parsed file body as ``array<variant>``.
 

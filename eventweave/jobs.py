@@ -9,15 +9,20 @@ Jobs that write tables do so in a fresh folder under the shared folder named by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventweave.functions.text import empty_to_null as _empty_to_null
 from eventweave.functions.timestamps import day_filter as _day_filter
-from eventweave.plans import identity, model, reports
+from eventweave.functions.json import encode_record
+from eventweave.functions.timestamps import day_window, is_valid_timestamp_text, parse_timestamp_text
+from eventweave.operators import conform as conform_ops
+from eventweave.operators import upsert as upsert_ops
+from eventweave.plans import identity, loads, model, reports
+from eventweave.sources import raw_files as rf
 from eventweave.session import new_run_dir, shared_dir
 from eventweave.sources.tables import read_table
 from eventweave.spec import TableSpec, specs_from_frame
-from eventweave.tables import TableStore
+from eventweave.tables import TableStore, partition_filter
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,3 +196,218 @@ def heavy_hitter_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     return identity.identity_resolution(_events(spark, data_dir))
+
+
+# -- raw files and conforming ---------------------------------------------------
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "raw_files")
+
+
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "event_messages")
+
+
+def _loader(spark: SparkSession, data_dir: str, job_name: str) -> tuple[loads.Loader, TableStore]:
+    store = TableStore(spark, new_run_dir(spark, job_name))
+    return loads.Loader(spark, store, _specs(spark, data_dir)), store
+
+
+def json_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every event JSON file, all spec fields as text."""
+    spec = _specs(spark, data_dir)["raw_events"]
+    return rf.scan_records(rf.files_under(_files(spark, data_dir), spec.load_prefix), rf.EVENT_FIELDS)
+
+
+def prefix_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files each spec's load takes from its source folder, with the records each yields."""
+    files = _files(spark, data_dir)
+    parts = [rf.record_count(rf.files_under(files, spec.load_prefix))
+             .select(F.lit(spec.spec_name).alias("spec_name"), "file_path", "arrived_at", "records")
+             for spec in _specs(spark, data_dir).values() if spec.load_prefix is not None]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def malformed_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unreadable event and organization files, copied aside whole with the reason."""
+    files = _files(spark, data_dir)
+    prefixes = [s.load_prefix for s in _specs(spark, data_dir).values() if s.load_prefix is not None]
+    taken = F.lit(False)
+    for prefix in prefixes:
+        taken = taken | rf.under_prefix(F.col("file_path"), prefix)
+    store = TableStore(spark, new_run_dir(spark, "malformed_file_quarantine"))
+    store.replace(rf.unreadable_files(files.where(taken)), "quarantine", "raw_files")
+    return store.read("quarantine", "raw_files").select("file_path", "arrived_at", "reason")
+
+
+def conform_to_spec(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event file records with the spec's names, order and types; unparsable timestamps quarantined."""
+    loader, store = _loader(spark, data_dir, "conform_to_spec")
+    spec = loader.specs["raw_events"]
+    good, bad = loader.conformed(_files(spark, data_dir), spec)
+    store.replace(bad, "quarantine", "raw_events_records")
+    return good
+
+
+def _delta_rows(spark: SparkSession, data_dir: str, loader: loads.Loader) -> DataFrame:
+    """All event file records conformed to the spec, as one delta with source_file."""
+    spec = loader.specs["raw_events"]
+    good, _ = loader.conformed(_files(spark, data_dir), spec)
+    return good.select(*spec.column_names, F.col("file_path").alias(loads.SOURCE_FILE))
+
+
+def anti_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows an upsert of all event files would delete (shared received_at)."""
+    loader, _ = _loader(spark, data_dir, "anti_join_keys")
+    return upsert_ops.anti_join_keys(_events(spark, data_dir), _delta_rows(spark, data_dir, loader), "received_at")
+
+
+def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    loader, _ = _loader(spark, data_dir, "union_all")
+    return upsert_ops.union_all(_events(spark, data_dir), _delta_rows(spark, data_dir, loader))
+
+
+def delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all event files as one delta into the history, rewriting only touched days."""
+    loader, _ = _loader(spark, data_dir, "delta_upsert")
+    spec = loader.specs["raw_events"]
+    loader.ensure_master(spec, _events(spark, data_dir))
+    loader.upsert_into_master(spec, _delta_rows(spark, data_dir, loader))
+    return loader.history(spec)
+
+
+def multi_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the event files in path order: for each received_at the last file wins."""
+    loader, _ = _loader(spark, data_dir, "multi_file_upsert")
+    spec = loader.specs["raw_events"]
+    winners = upsert_ops.last_file_wins(_delta_rows(spark, data_dir, loader), "received_at", loads.SOURCE_FILE)
+    loader.ensure_master(spec, _events(spark, data_dir))
+    loader.upsert_into_master(spec, winners)
+    return loader.history(spec)
+
+
+def incremental_event_load(spark: SparkSession, data_dir: str, day: str = "2025-03-03") -> DataFrame:
+    """Load one day of event files into the delta table and upsert it into the history."""
+    day_window(day)
+    loader, _ = _loader(spark, data_dir, "incremental_event_load")
+    spec = loader.specs["raw_events"]
+    loader.load(_files(spark, data_dir), spec, day, initial_master=_events(spark, data_dir))
+    loader.ensure_master(spec, _events(spark, data_dir))
+    return loader.history(spec)
+
+
+def _rebuild_fact(loader: loads.Loader) -> DataFrame:
+    spec = loader.specs["raw_events"]
+    loader.store.replace(model.fact_rows(model.daily_activity(loader.history(spec))), "modelled", "fact_events")
+    return loader.store.read("modelled", "fact_events")
+
+
+def batch_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all event and organization files, upsert events, rebuild the fact table."""
+    loader, _ = _loader(spark, data_dir, "batch_full_load")
+    loader.import_sources(_files(spark, data_dir), None, {"raw_events": _events(spark, data_dir)})
+    loader.ensure_master(loader.specs["raw_events"], _events(spark, data_dir))
+    return _rebuild_fact(loader)
+
+
+def batch_day_load(spark: SparkSession, data_dir: str, day: str = "2025-03-03") -> DataFrame:
+    """Load one day of event files (organizations in full), upsert, rebuild the fact table."""
+    day_window(day)
+    loader, _ = _loader(spark, data_dir, "batch_day_load")
+    loader.import_sources(_files(spark, data_dir), day, {"raw_events": _events(spark, data_dir)})
+    loader.ensure_master(loader.specs["raw_events"], _events(spark, data_dir))
+    return _rebuild_fact(loader)
+
+
+def orgs_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the organization snapshot with all organization files (kept when there are none)."""
+    loader, store = _loader(spark, data_dir, "orgs_snapshot_refresh")
+    spec = loader.specs["raw_orgs"]
+    result = loader.load(_files(spark, data_dir), spec)
+    if not result.loaded:
+        return _orgs(spark, data_dir).select(*spec.column_names)
+    return store.read(spec.namespace, spec.table_name).select(*spec.column_names)
+
+
+def import_sources(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Load every spec with a source folder and report the row count of each table written."""
+    loader, _ = _loader(spark, data_dir, "import_sources")
+    loader.import_sources(_files(spark, data_dir), day, {"raw_events": _events(spark, data_dir)})
+    return loader.table_sizes()
+
+
+def day_by_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill the history one day at a time, ascending; resumable per committed day."""
+    loader, _ = _loader(spark, data_dir, "day_by_day_backfill")
+    spec = loader.specs["raw_events"]
+    loads.backfill_by_day(loader, _files(spark, data_dir), spec, _events(spark, data_dir))
+    return loader.history(spec)
+
+
+def fact_refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all event files, then recompute the fact rows of the touched days only."""
+    loader, store = _loader(spark, data_dir, "fact_refresh_touched_days")
+    spec = loader.specs["raw_events"]
+    events = _events(spark, data_dir)
+    day_part = F.col(model.DAY).cast("string")
+    store.create_master(model.fact_rows(model.daily_activity(events)).withColumn("fact_day", day_part),
+                        "modelled", "fact_events", "fact_day")
+    loader.ensure_master(spec, events)
+    touched = loader.upsert_into_master(spec, _delta_rows(spark, data_dir, loader))
+    if touched:
+        changed = loader.read_master(spec).where(partition_filter(loads.PARTITION, touched)).drop(loads.PARTITION)
+        store.overwrite_partitions(model.fact_rows(model.daily_activity(changed)).withColumn("fact_day", day_part),
+                                   "modelled", "fact_events", "fact_day")
+    return store.read_master("modelled", "fact_events").select(*model.FACT_COLUMNS)
+
+
+# -- messages -------------------------------------------------------------------
+
+def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each history row as a one-line JSON message body (null keys kept, microseconds kept)."""
+    events = _events(spark, data_dir)
+    spec = _specs(spark, data_dir)["raw_events"]
+    return events.select(encode_record(events.schema, spec.column_names).alias("value"))
+
+
+def json_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each message body decoded into the event record it carries (stream rule: '' kept)."""
+    spec = _specs(spark, data_dir)["raw_events_stream"]
+    checked = conform_ops.message_checks(_messages(spark, data_dir), spec)
+    return checked.select("message_id", "is_object", *spec.column_names)
+
+
+def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
+    """received_at text of object messages parsed to timestamps, with a validity flag."""
+    spec = _specs(spark, data_dir)["raw_events_stream"]
+    checked = conform_ops.message_checks(_messages(spark, data_dir), spec)
+    text = F.col("received_at")
+    return (checked.where(F.col("is_object"))
+            .select("message_id", text.alias("received_at_text"),
+                    parse_timestamp_text(text).alias("received_at"),
+                    (text.isNull() | (text == "") | F.coalesce(is_valid_timestamp_text(text), F.lit(False)))
+                    .alias("valid")))
+
+
+def project_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spec fields of each message in spec order; messages lacking a key are reported aside."""
+    spec = _specs(spark, data_dir)["raw_events_stream"]
+    checked = conform_ops.message_checks(_messages(spark, data_dir), spec)
+    store = TableStore(spark, new_run_dir(spark, "project_fields"))
+    store.replace(checked.where(F.col("reason").isin("not_object", "missing_key"))
+                  .select("message_id", "reason", "value"), "quarantine", "missing_keys")
+    return checked.where(F.col("reason").isNull() | ~F.col("reason").isin("not_object", "missing_key")).select(
+        "message_id", *spec.column_names)
+
+
+def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages the stream load refuses, with the first check each fails."""
+    spec = _specs(spark, data_dir)["raw_events_stream"]
+    checked = conform_ops.message_checks(_messages(spark, data_dir), spec)
+    store = TableStore(spark, new_run_dir(spark, "message_quarantine"))
+    store.replace(checked.where(F.col("reason").isNotNull()).select("message_id", "reason", "value"),
+                  "quarantine", "raw_events_stream")
+    return store.read("quarantine", "raw_events_stream").select("message_id", "reason")

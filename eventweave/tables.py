@@ -83,9 +83,19 @@ class TableStore:
     def master_exists(self, namespace: str, table: str) -> bool:
         return self._exists(f"{self.location(namespace, table)}/_SUCCESS")
 
-    def create_master(self, df: DataFrame, namespace: str, table: str, partition_col: str) -> None:
+    def _clustered(self, df: DataFrame, partition_col: str, order_cols: list[str]) -> DataFrame:
+        """Range-partition rows by partition value (then ``order_cols``) before a partitioned write.
+
+        Each task then writes a contiguous run of partitions, so a small partition
+        becomes one file while a very large one is split across several tasks.
+        """
+        return df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in order_cols])
+
+    def create_master(self, df: DataFrame, namespace: str, table: str, partition_col: str,
+                      order_cols: list[str] | None = None) -> None:
         """Create a partitioned master table (fails if it already exists)."""
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(self.location(namespace, table))
+        (self._clustered(df, partition_col, order_cols or []).write.mode("errorifexists")
+         .partitionBy(partition_col).parquet(self.location(namespace, table)))
 
     def read_master(self, namespace: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.location(namespace, table))
@@ -94,14 +104,16 @@ class TableStore:
         prefix = f"{partition_col}="
         return [n[len(prefix):] for n in self._children(self.location(namespace, table)) if n.startswith(prefix)]
 
-    def overwrite_partitions(self, df: DataFrame, namespace: str, table: str, partition_col: str) -> None:
+    def overwrite_partitions(self, df: DataFrame, namespace: str, table: str, partition_col: str,
+                             order_cols: list[str] | None = None) -> None:
         """Replace exactly the partitions present in ``df``.
 
         The new partition contents are first written to a staging folder, so the
         swap reads committed files rather than the partitions it replaces.
         """
         staging = f"{self.root}/_staging/{namespace}.{table}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").partitionBy(partition_col).parquet(staging)
+        (self._clustered(df, partition_col, order_cols or []).write.mode("errorifexists")
+         .partitionBy(partition_col).parquet(staging))
         staged = self.spark.read.parquet(staging)
         (staged.select(*df.columns).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
