@@ -118,14 +118,16 @@ class Loader:
     def history(self, spec: TableSpec) -> DataFrame:
         return self.read_master(spec).drop(PARTITION)
 
-    def upsert_into_master(self, spec: TableSpec, delta: DataFrame) -> list:
+    def upsert_into_master(self, spec: TableSpec, delta: DataFrame, touched: list | None = None) -> list:
         """Delete-and-insert the delta into the master, rewriting only touched partitions.
 
-        Returns the touched partition values. The list is bounded by the
-        partition count (days of data, or hash buckets), not by the row count.
+        Returns the touched partition values (computed from the delta unless
+        given). The list is bounded by the partition count (days of data, or
+        hash buckets), not by the row count.
         """
-        keyed = delta.withColumn(PARTITION, partition_expr(spec))
-        touched = [r[0] for r in keyed.select(PARTITION).distinct().collect()]
+        if touched is None:
+            keyed = delta.withColumn(PARTITION, partition_expr(spec))
+            touched = [r[0] for r in keyed.select(PARTITION).distinct().collect()]
         if not touched:
             return []
         current = self.read_master(spec).where(partition_filter(PARTITION, touched))
@@ -211,7 +213,11 @@ def backfill_by_day(loader: Loader, files: DataFrame, spec: TableSpec,
                           timestamp_to_date(F.col(key)).alias("_day")))
         loader.store.replace(staged, ns, source_table)
     staged = loader.store.read(ns, source_table)
-    days = [r[0].isoformat() for r in staged.select("_day").distinct().orderBy("_day").collect()]
+    day_stats = (staged.groupBy("_day")
+                 .agg(F.count(F.when(F.col(key) == F.col("_day").cast("timestamp_ntz"), 1)).alias("midnight"))
+                 .orderBy("_day").collect())
+    days = [r["_day"].isoformat() for r in day_stats]
+    has_midnight = {r["_day"].isoformat() for r in day_stats if r["midnight"] > 0}
     done = set()
     if loader.store.exists(ns, progress_table):
         done = {r[0] for r in loader.store.read(ns, progress_table).collect()}
@@ -224,7 +230,9 @@ def backfill_by_day(loader: Loader, files: DataFrame, spec: TableSpec,
         window = staged.where(F.col("_day").isin(start.date(), end.date()))
         delta = day_filter(window, key, day).where(~F.col("_too_long")).select(*stored_schema(spec).names)
         loader.store.replace(delta, ns, spec.table_name)
-        loader.upsert_into_master(spec, loader.store.read(ns, spec.table_name))
+        next_day = end.date().isoformat()
+        touched = [day] + ([next_day] if next_day in has_midnight else [])
+        loader.upsert_into_master(spec, loader.store.read(ns, spec.table_name), touched)
         loader.store.append(loader.spark.createDataFrame([(day,)], "day string"), ns, progress_table)
         loaded.append(day)
     return loaded

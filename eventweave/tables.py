@@ -112,11 +112,10 @@ class TableStore:
         swap reads committed files rather than the partitions it replaces.
         """
         staging = f"{self.root}/_staging/{namespace}.{table}-{uuid.uuid4().hex}"
-        (self._clustered(df, partition_col, order_cols or []).write.mode("errorifexists")
-         .partitionBy(partition_col).parquet(staging))
+        df.write.mode("errorifexists").parquet(staging)
         staged = self.spark.read.parquet(staging)
-        (staged.select(*df.columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
+        (self._clustered(staged.select(*df.columns), partition_col, order_cols or [])
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.location(namespace, table)))
 
     def append(self, df: DataFrame, namespace: str, table: str, partition_col: str | None = None) -> None:
