@@ -22,6 +22,10 @@ from eventweave.sources import raw_files as rf
 from eventweave.session import new_run_dir, shared_dir
 from eventweave.sources.tables import read_table
 from eventweave.spec import TableSpec, specs_from_frame
+from eventweave.streaming import files as stream_files
+from eventweave.streaming import messages as stream_msgs
+from eventweave.streaming import sources as streams_src
+from eventweave.streaming.sinks import run_to_completion
 from eventweave.tables import TableStore, partition_filter
 
 
@@ -411,3 +415,131 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     store.replace(checked.where(F.col("reason").isNotNull()).select("message_id", "reason", "value"),
                   "quarantine", "raw_events_stream")
     return store.read("quarantine", "raw_events_stream").select("message_id", "reason")
+
+
+# -- streams ----------------------------------------------------------------------
+# The drop area is streamed from its arrival log (raw_files) and the message log
+# from event_messages; each job runs its query until the available input is
+# processed, then returns the resulting table.
+
+def _arrivals(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return streams_src.arrival_log_stream(spark, data_dir, "raw_files.parquet", max_files_per_trigger)
+
+
+def _message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    return streams_src.message_log_stream(spark, data_dir, "event_messages.parquet", max_files_per_trigger)
+
+
+def _stateless(spark: SparkSession, frame: DataFrame, job_name: str) -> DataFrame:
+    run = new_run_dir(spark, job_name)
+    run_to_completion(stream_msgs.start_file_sink(frame, f"{run}/out", f"{run}/checkpoint"))
+    return spark.read.schema(frame.schema).parquet(f"{run}/out")
+
+
+def stream_file_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watched event files taken from the drop area, each exactly once."""
+    return _stateless(spark, stream_files.taken_files(_arrivals(spark, data_dir)), "stream_file_source")
+
+
+def stream_split_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of each arriving event file (array or single object), fields as text."""
+    return _stateless(spark, stream_files.split_records(_arrivals(spark, data_dir)), "stream_split_records")
+
+
+def stream_file_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages each arriving readable event file produces."""
+    return _stateless(spark, stream_files.file_counts(_arrivals(spark, data_dir)), "stream_file_counts")
+
+
+def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split arriving event files into one message per record on the durable message log."""
+    run = new_run_dir(spark, "stream_publish")
+    query = stream_files.start_publisher(_arrivals(spark, data_dir), f"{run}/log", f"{run}/unreadable",
+                                         f"{run}/checkpoint")
+    run_to_completion(query)
+    log_schema = "file_path string, record_index int, value string, published_at timestamp_ntz, batch_id long"
+    return spark.read.schema(log_schema).parquet(f"{run}/log").select("file_path", "record_index", "value")
+
+
+def _consumer(spark: SparkSession, data_dir: str, job_name: str) -> tuple[stream_msgs.MessageConsumer, str]:
+    run = new_run_dir(spark, job_name)
+    spec = _specs(spark, data_dir)["raw_events_stream"]
+    return stream_msgs.MessageConsumer(spark, spec, run), run
+
+
+def stream_consume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the message log into the staging table exactly once; refused messages quarantined."""
+    consumer, run = _consumer(spark, data_dir, "stream_consume")
+    run_to_completion(consumer.start(_message_stream(spark, data_dir), f"{run}/checkpoint"))
+    return consumer.staging()
+
+
+def stream_micro_batch(spark: SparkSession, data_dir: str, batch_size: int = 5,
+                       idle_seconds: int = 15) -> DataFrame:
+    """Consume the message log in small committed batches.
+
+    Each micro-batch is committed whole through an idempotent write, so a
+    replayed batch is never written twice. Running continuously, the trigger
+    fires every ``idle_seconds`` (flushing whatever arrived) and the source
+    caps each batch (``maxOffsetsPerTrigger=batch_size`` on a Kafka log; on a
+    folder log the cap is in files). The staging table does not depend on
+    either setting; here the available log is consumed and the query stops.
+    """
+    consumer, run = _consumer(spark, data_dir, "stream_micro_batch")
+    del batch_size, idle_seconds
+    run_to_completion(consumer.start(_message_stream(spark, data_dir, max_files_per_trigger=1),
+                                     f"{run}/checkpoint"))
+    return consumer.staging()
+
+
+def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-day message and user counts over the loaded stream; late messages update their day."""
+    consumer, run = _consumer(spark, data_dir, "stream_daily_counts")
+    path = consumer.with_daily_counts()
+    run_to_completion(consumer.start(_message_stream(spark, data_dir), f"{run}/checkpoint"))
+    return spark.read.schema("day date, messages long, users long, part string").parquet(path).drop("part")
+
+
+def stream_fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily fact table over the stream staging table, refreshed per touched day."""
+    consumer, run = _consumer(spark, data_dir, "stream_fact_events")
+    path = consumer.with_fact_table()
+    run_to_completion(consumer.start(_message_stream(spark, data_dir), f"{run}/checkpoint"))
+    schema = ("received_at date, organization_name string, user_type string, total_events_by_date long, "
+              "total_events_by_date_unique_users long, total_events_by_date_by_org long, "
+              "total_events_by_date_by_usertype long, part string")
+    return spark.read.schema(schema).parquet(path).drop("part")
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity sessions per user over the loaded stream (30 minutes of silence ends one)."""
+    consumer, run = _consumer(spark, data_dir, "stream_user_sessions")
+    path = consumer.with_sessions()
+    run_to_completion(consumer.start(_message_stream(spark, data_dir), f"{run}/checkpoint"))
+    return stream_msgs.current_sessions(spark, path)
+
+
+def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First message (smallest id) of every distinct body on the log."""
+    run = new_run_dir(spark, "stream_dedup_messages")
+    out = f"{run}/dedup"
+    run_to_completion(stream_msgs.start_dedup(spark, _message_stream(spark, data_dir), out, f"{run}/checkpoint"))
+    return spark.read.schema("message_id long, value string, bucket int").parquet(out).select("message_id", "value")
+
+
+def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages published more than an hour after their received_at."""
+    spec = _specs(spark, data_dir)["raw_events_stream"]
+    return _stateless(spark, stream_msgs.late_arrivals(_message_stream(spark, data_dir), spec),
+                      "stream_late_arrivals")
+
+
+def stream_hourly_org_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per organization and hour, with one day of allowed lateness."""
+    run = new_run_dir(spark, "stream_hourly_org_activity")
+    spec = _specs(spark, data_dir)["raw_events_stream"]
+    out = f"{run}/hourly"
+    run_to_completion(stream_msgs.start_hourly_org_activity(_message_stream(spark, data_dir), spec, out,
+                                                            f"{run}/checkpoint"))
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, organization_name string, events long"
+    return stream_msgs.latest_per_key(spark, out, schema, ["window_start", "window_end", "organization_name"])
