@@ -17,7 +17,8 @@ from eventweave.functions.json import encode_record
 from eventweave.functions.timestamps import day_window, is_valid_timestamp_text, parse_timestamp_text
 from eventweave.operators import conform as conform_ops
 from eventweave.operators import upsert as upsert_ops
-from eventweave.plans import identity, loads, model, reports
+from eventweave.plans import identity, loads, model, reports, risk, sql_model as sql_models
+from eventweave.sources import csv_text, jdbc
 from eventweave.sources import raw_files as rf
 from eventweave.session import new_run_dir, shared_dir
 from eventweave.sources.tables import read_table
@@ -543,3 +544,64 @@ def stream_hourly_org_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                                                             f"{run}/checkpoint"))
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, organization_name string, events long"
     return stream_msgs.latest_per_key(spark, out, schema, ["window_start", "window_end", "organization_name"])
+
+
+# -- sinks and sources ------------------------------------------------------------
+
+def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the history's spec columns as CSV files (header in every file); returns the lines."""
+    spec = _specs(spark, data_dir)["raw_events"]
+    events = _events(spark, data_dir)
+    folder = f"{new_run_dir(spark, 'csv_export')}/raw_events_csv"
+    csv_text.write_csv(events, spec.column_names, folder, spec.delimiter)
+    header = spark.range(1).select(F.lit(csv_text.header_line(spec.column_names, spec.delimiter)).alias("line"))
+    return header.unionByName(csv_text.csv_lines(events, spec.column_names, spec.delimiter))
+
+
+def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the history as CSV, then bulk-load the files back by column position."""
+    spec = _specs(spark, data_dir)["raw_events"]
+    folder = f"{new_run_dir(spark, 'csv_load')}/raw_events_csv"
+    csv_text.write_csv(_events(spark, data_dir), spec.column_names, folder, spec.delimiter)
+    return csv_text.read_csv(spark, folder, spec)
+
+
+def append_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the history's spec columns twice to a new staging table (created on first append)."""
+    spec = _specs(spark, data_dir)["raw_events_stream"]
+    store = TableStore(spark, new_run_dir(spark, "append_rows"))
+    rows = _events(spark, data_dir).select(*spec.column_names)
+    store.append(rows, spec.namespace, spec.table_name)
+    store.append(rows, spec.namespace, spec.table_name)
+    return store.read(spec.namespace, spec.table_name)
+
+
+def jdbc_sink(spark: SparkSession, data_dir: str, url: str | None = None, table: str = "raw_events",
+              properties: dict | None = None) -> DataFrame:
+    """Deliver the history's spec columns to a relational table and read them back.
+
+    Without ``url`` an embedded Apache Derby database is created in the run
+    folder; it lives inside the Spark JVM, so it serves local mode only.
+    """
+    spec = _specs(spark, data_dir)["raw_events"]
+    if url is None:
+        url = f"jdbc:derby:{new_run_dir(spark, 'jdbc_sink').split(':', 1)[-1]}/derby;create=true"
+        properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver", **(properties or {})}
+    jdbc.write_jdbc(_events(spark, data_dir).select(*spec.column_names), url, table, properties)
+    back = jdbc.read_jdbc(spark, url, table, properties)
+    return back.select(*[F.col(c.name.upper() if c.name.upper() in back.columns else c.name)
+                         .cast(c.data_type).alias(c.name) for c in spec.columns])
+
+
+def sql_model(spark: SparkSession, data_dir: str, models: list[tuple[str, str]] | None = None) -> DataFrame:
+    """Run SQL models in order over the staged tables; returns the last model built."""
+    models = models or [(name, sql_models.model_sql(name)) for name in sql_models.DEFAULT_MODELS]
+    store = TableStore(spark, new_run_dir(spark, "sql_model"))
+    staged = {"raw_events": _events(spark, data_dir), "raw_orgs": _orgs(spark, data_dir)}
+    built = sql_models.run_models(spark, store, staged, models)
+    return built[models[-1][0]]
+
+
+def deletion_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deletion risk of every active user from a model trained on the history."""
+    return risk.deletion_risk(_events(spark, data_dir), _orgs(spark, data_dir))
