@@ -21,7 +21,7 @@ from eventweave.plans import identity, loads, model, reports, risk, sql_model as
 from eventweave.sources import csv_text, jdbc
 from eventweave.sources import raw_files as rf
 from eventweave.session import new_run_dir, shared_dir
-from eventweave.sources.tables import read_table
+from eventweave.sources.tables import read_table, table_path
 from eventweave.spec import TableSpec, specs_from_frame
 from eventweave.streaming import files as stream_files
 from eventweave.streaming import messages as stream_msgs
@@ -424,11 +424,13 @@ def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # processed, then returns the resulting table.
 
 def _arrivals(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return streams_src.arrival_log_stream(spark, data_dir, "raw_files.parquet", max_files_per_trigger)
+    return streams_src.table_stream(spark, table_path(data_dir, "raw_files"), streams_src.ARRIVAL_SCHEMA,
+                                    max_files_per_trigger)
 
 
 def _message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    return streams_src.message_log_stream(spark, data_dir, "event_messages.parquet", max_files_per_trigger)
+    return streams_src.table_stream(spark, table_path(data_dir, "event_messages"), streams_src.MESSAGE_SCHEMA,
+                                    max_files_per_trigger)
 
 
 def _stateless(spark: SparkSession, frame: DataFrame, job_name: str) -> DataFrame:
@@ -458,8 +460,7 @@ def stream_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     query = stream_files.start_publisher(_arrivals(spark, data_dir), f"{run}/log", f"{run}/unreadable",
                                          f"{run}/checkpoint")
     run_to_completion(query)
-    log_schema = "file_path string, record_index int, value string, published_at timestamp_ntz, batch_id long"
-    return spark.read.schema(log_schema).parquet(f"{run}/log").select("file_path", "record_index", "value")
+    return spark.read.schema(stream_files.LOG_SCHEMA).parquet(f"{run}/log").select("file_path", "record_index", "value")
 
 
 def _consumer(spark: SparkSession, data_dir: str, job_name: str) -> tuple[stream_msgs.MessageConsumer, str]:

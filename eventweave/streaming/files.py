@@ -12,9 +12,35 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventweave.functions.json import reencode_records
 from eventweave.sources.raw_files import EVENT_FIELDS, files_under, record_count, scan_records
-from eventweave.streaming.sinks import write_batch
+from eventweave.streaming.sinks import BATCH, write_batch
+
+
+def move_files(uris: list[str], root: str, archive_dir: str, spark) -> None:
+    """Move files below ``root`` to the same relative path below ``archive_dir``.
+
+    Runs on the driver through the Hadoop file system, like Spark's own source
+    clean-up; the list is one micro-batch's files, bounded by the trigger.
+    """
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    root_path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = root_path.getFileSystem(conf)
+    root_text = fs.makeQualified(root_path).toUri().getPath().rstrip("/") + "/"
+    for uri in uris:
+        source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+        relative = source.toUri().getPath()[len(root_text):]
+        target = jvm.org.apache.hadoop.fs.Path(f"{archive_dir.rstrip('/')}/{relative}")
+        fs.mkdirs(target.getParent())
+        if fs.exists(source):
+            fs.rename(source, target)
+
+
+def _committed(spark, folder: str) -> bool:
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path))
 
 WATCHED_PREFIX = "events"
+LOG_SCHEMA = "file_path string, record_index int, value string, published_at timestamp_ntz, batch_id long"
 
 
 def taken_files(arrivals: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
@@ -53,19 +79,36 @@ def unreadable_report(arrivals: DataFrame, prefix: str = WATCHED_PREFIX) -> Data
 
 
 def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoint: str,
-                    prefix: str = WATCHED_PREFIX, **trigger) -> StreamingQuery:
+                    prefix: str = WATCHED_PREFIX, archive_dir: str | None = None,
+                    watched_root: str | None = None, **trigger) -> StreamingQuery:
     """Publish every record of arriving files to the message log folder.
 
-    Each micro-batch writes its messages as partition ``batch_id`` of the log
-    (replaced on replay, so a restart gives each message exactly once) and
-    reports unreadable files alongside.
+    Each micro-batch writes its messages to its own folder ``batch_id=N`` of
+    the log, which appears when the write commits. A replayed batch whose folder
+    has already committed is not written again, so consumers reading the log
+    as a stream see each message exactly once. Unreadable files are reported
+    alongside.
+
+    With ``archive_dir`` (for arrivals from a watched folder, which carry
+    ``source_uri``), the batch's files are then moved there, keeping their
+    path below ``watched_root``. Moving only after the log has committed means
+    a file leaves the watched folder only once its messages are durable; a
+    replay of that batch finds its log folder committed and writes nothing.
     """
+    spark = arrivals.sparkSession
+
     def publish(batch: DataFrame, batch_id: int) -> None:
+        target = f"{log_dir.rstrip('/')}/{BATCH}={batch_id}"
+        if _committed(spark, target):
+            return
         batch = batch.persist()
         try:
             messages = messages_of(batch, prefix).withColumn("published_at", F.col("arrived_at")).drop("arrived_at")
-            write_batch(messages, log_dir, batch_id, ["file_path", "record_index"])
             write_batch(unreadable_report(batch, prefix), report_dir, batch_id)
+            messages.sortWithinPartitions("file_path", "record_index").write.mode("overwrite").parquet(target)
+            if archive_dir:
+                move_files([r[0] for r in batch.select("source_uri").distinct().collect()],
+                           watched_root, archive_dir, spark)
         finally:
             batch.unpersist()
 

@@ -26,10 +26,6 @@ SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 PART = "part"
 
 
-def staging_schema(spec: TableSpec) -> T.StructType:
-    return T.StructType([T.StructField("message_id", T.LongType())] + list(spec.schema().fields))
-
-
 class MessageConsumer:
     """Consumes a message log into a staging table (plus quarantine) exactly once.
 
@@ -37,28 +33,36 @@ class MessageConsumer:
     staging rows are written.
     """
 
-    def __init__(self, spark: SparkSession, spec: TableSpec, out_dir: str):
+    def __init__(self, spark: SparkSession, spec: TableSpec, out_dir: str, key: list[str] | None = None):
         self.spark = spark
         self.spec = spec
+        self.key = key or ["message_id"]
         self.out_dir = out_dir.rstrip("/")
         self.staging_path = f"{self.out_dir}/staging"
         self.quarantine_path = f"{self.out_dir}/quarantine"
         self.refreshers = []
 
+    def _key_fields(self, batch_schema: T.StructType | None = None) -> list[T.StructField]:
+        known = {"message_id": T.LongType(), "file_path": T.StringType(), "record_index": T.IntegerType()}
+        return [T.StructField(k, known.get(k, T.StringType())) for k in self.key]
+
     def staging(self) -> DataFrame:
-        schema = T.StructType(list(staging_schema(self.spec).fields) + [T.StructField(BATCH, T.LongType())])
+        schema = T.StructType(self._key_fields() + list(self.spec.schema().fields)
+                              + [T.StructField(BATCH, T.LongType())])
         return self.spark.read.schema(schema).parquet(self.staging_path).drop(BATCH)
 
     def quarantine(self) -> DataFrame:
-        schema = "message_id long, reason string, value string, batch_id long"
+        schema = T.StructType(self._key_fields() + [T.StructField("reason", T.StringType()),
+                                                    T.StructField("value", T.StringType()),
+                                                    T.StructField(BATCH, T.LongType())])
         return self.spark.read.schema(schema).parquet(self.quarantine_path).drop(BATCH)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         checked = message_checks(batch, self.spec).persist()
         try:
-            loaded = loadable_messages(checked, self.spec, ["message_id"])
+            loaded = loadable_messages(checked, self.spec, self.key)
             write_batch(loaded, self.staging_path, batch_id, ["received_at"])
-            write_batch(checked.where(F.col("reason").isNotNull()).select("message_id", "reason", "value"),
+            write_batch(checked.where(F.col("reason").isNotNull()).select(*self.key, "reason", "value"),
                         self.quarantine_path, batch_id)
             for refresh in self.refreshers:
                 refresh(loaded, batch_id)

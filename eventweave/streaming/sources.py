@@ -5,8 +5,7 @@
   This form takes every file name, including names Spark's file source treats
   as hidden (leading ``_`` or ``.``).
 * A watched folder of JSON files, read with Spark's file source: one row per
-  file (``wholetext``), any depth, ``*.json`` only. Optionally, processed
-  files are moved to an archive folder by Spark itself (``cleanSource``).
+  file (``wholetext``), any depth, ``*.json`` only.
 * The message log (``message_id``, ``published_at``, ``source_file``,
   ``value``) stored as Parquet files.
 
@@ -42,6 +41,21 @@ def _parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, file
     return reader.parquet(folder)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory())
+
+
+def table_stream(spark: SparkSession, table_path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream a Parquet table given as a folder, or as a single file inside a folder."""
+    if _is_folder(spark, table_path):
+        return _parquet_stream(spark, table_path, schema, None, max_files_per_trigger)
+    parent, name = table_path.rstrip("/").rsplit("/", 1)
+    return _parquet_stream(spark, parent, schema, name, max_files_per_trigger)
+
+
 def arrival_log_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Arrivals of the drop area from an arrival log folder."""
@@ -54,24 +68,28 @@ def message_log_stream(spark: SparkSession, folder: str, file_glob: str | None =
     return _parquet_stream(spark, folder, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
 
 
-def watched_folder_stream(spark: SparkSession, root: str, archive_dir: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Arrivals from a watched folder of JSON files, as (file_path, arrived_at, body).
+def watched_folder_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                          path_prefix: str = "") -> DataFrame:
+    """Arrivals from a watched folder of JSON files: (file_path, arrived_at, body, source_uri).
 
-    ``file_path`` is relative to ``root``; ``arrived_at`` is the file's
-    modification time. Files already present when the query first starts are
-    taken too. With ``archive_dir``, Spark moves each file into it (keeping its
-    path below the root) once the batch that read it has committed.
+    ``file_path`` is ``path_prefix`` followed by the path below ``root`` (so a
+    folder watched at ``<drop>/events`` reports ``events/...`` paths);
+    ``arrived_at`` is the file's modification time and ``source_uri`` its full
+    location. Files already present when the query first starts are taken
+    too. A file that has disappeared by the time a replayed batch reads it
+    (because it was archived) is skipped.
     """
-    reader = spark.readStream.option("recursiveFileLookup", "true")
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
+    reader = (spark.readStream.option("recursiveFileLookup", "true")
+              .option("ignoreMissingFiles", "true"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(root, wholetext=True, pathGlobFilter="*.json")
-    return raw.select(relative_path(F.col("_metadata.file_path"), root).alias("file_path"),
+    relative = relative_path(F.col("_metadata.file_path"), root)
+    path = F.concat(F.lit(path_prefix.rstrip("/") + "/"), relative) if path_prefix else relative
+    return raw.select(path.alias("file_path"),
                       F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-                      F.col("value").alias("body"))
+                      F.col("value").alias("body"),
+                      F.col("_metadata.file_path").alias("source_uri"))
 
 
 def relative_path(full_path, root: str):
