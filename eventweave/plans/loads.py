@@ -18,10 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from eventweave.functions.timestamps import day_filter, day_window, timestamp_to_date
-from eventweave.operators.conform import conform_to_spec, split_by_length
+from eventweave.functions.json import body_records, field_text, parse_json
+from eventweave.functions.text import any_over_length, fit_lengths
+from eventweave.functions.timestamps import day_filter, day_window, ntz_literal, timestamp_to_date
+from eventweave.operators.conform import cast_failures, conform_to_spec, typed_columns
 from eventweave.operators.upsert import upsert
-from eventweave.sources.raw_files import files_under, scan_records, unreadable_files
+from eventweave.sources.raw_files import files_under, scan_records
 from eventweave.spec import TableSpec
 from eventweave.tables import TableStore, partition_filter
 
@@ -69,35 +71,77 @@ class Loader:
         good, bad = conform_to_spec(records, spec, carry=["file_path", "record_index"], empty_as_null=True)
         return good, bad
 
-    def delta(self, files: DataFrame, spec: TableSpec, day: str | None = None,
-              check_lengths: bool = True) -> tuple[DataFrame, DataFrame]:
-        """The rows a load of ``spec`` writes (spec columns + source_file), and its quarantine.
+    def classify(self, files: DataFrame, spec: TableSpec, day: str | None = None) -> DataFrame:
+        """Every record of the spec's files, typed, with the reason it cannot load (NULL when it can).
 
-        Quarantine rows: file_path, record_index, reason.
+        One pass over the files: each body is parsed once. Unreadable files
+        give one row each (``record_index`` NULL, ``reason`` 'invalid_json' or
+        'not_records', ``body`` kept so the file can be set aside). Records whose
+        value does not cast get 'bad_value'. With ``day`` (and a filter_key),
+        records outside the closed day window are left out, and only records
+        inside it are checked for length ('too_long'); loadable values have
+        trailing spaces beyond their declared length cut.
         """
-        good, bad = self.conformed(files, spec)
+        parsed = files_under(files, spec.load_prefix).select(
+            "file_path", "arrived_at", "body", parse_json(F.col("body")).alias("_v"))
+        with_records = parsed.select("file_path", "arrived_at", "body", F.col("_v").isNull().alias("_invalid"),
+                                     body_records(F.col("_v")).alias("_records"))
+        exploded = with_records.select(
+            "file_path", "arrived_at",
+            F.when(F.col("_records").isNull(), F.col("body")).alias("body"),
+            F.when(F.col("_invalid"), F.lit("invalid_json"))
+             .when(F.col("_records").isNull(), F.lit("not_records")).alias("_file_reason"),
+            F.posexplode_outer("_records").alias("record_index", "_record"))
+        texts = (exploded.where(F.col("_record").isNotNull() | F.col("_file_reason").isNotNull())
+                 .select("file_path", F.col("record_index").cast("int").alias("record_index"), "arrived_at",
+                         "body", "_file_reason",
+                         *[field_text(F.col("_record"), c).alias(c) for c in spec.column_names]))
+        typed = texts.select("file_path", "record_index", "arrived_at", "body", "_file_reason",
+                             cast_failures(spec, True).alias("_bad_value"),
+                             *[col.alias(name) for name, col in typed_columns(spec, True).items()])
+        in_window = F.lit(True)
         if day is not None and spec.filter_key is not None:
-            good = day_filter(good, spec.filter_key, day)
-        quarantine = bad.select("file_path", "record_index", "reason")
-        if check_lengths:
-            good, too_long = split_by_length(good, spec)
-            quarantine = quarantine.unionByName(too_long.select("file_path", "record_index", "reason"))
-        rows = good.select(*spec.column_names, F.col("file_path").alias(SOURCE_FILE))
-        return rows, quarantine
-
-    def quarantine_files(self, files: DataFrame, spec: TableSpec) -> DataFrame:
-        """Unreadable files of the spec, kept aside whole (path, arrival, reason, body)."""
-        return unreadable_files(files_under(files, spec.load_prefix)).select(
-            "file_path", "arrived_at", "reason", "body")
+            start, end = day_window(day)
+            key = F.col(spec.filter_key)
+            in_window = F.coalesce((key >= ntz_literal(start)) & (key <= ntz_literal(end)), F.lit(False))
+        reason = F.coalesce(F.col("_file_reason"), F.when(F.col("_bad_value"), F.lit("bad_value")),
+                            F.when(any_over_length(spec.lengths), F.lit("too_long")))
+        kept = typed.withColumn("reason", reason).where(
+            F.col("_file_reason").isNotNull() | F.col("_bad_value") | in_window)
+        return fit_lengths(kept, spec.lengths).select(
+            "file_path", "record_index", *spec.column_names, "reason", "arrived_at", "body")
+
+    def delta(self, files: DataFrame, spec: TableSpec, day: str | None = None,
+              check_lengths: bool = True) -> tuple[DataFrame, DataFrame]:
+        """The rows a load of ``spec`` writes (spec columns + source_file), and its record quarantine."""
+        classified = self.classify(files, spec, day if spec.filter_key else None)
+        records = classified.where(F.col("record_index").isNotNull())
+        if not check_lengths:
+            records = records.where(F.coalesce(F.col("reason") != "too_long", F.lit(True)))
+        rows = records.where(F.col("reason").isNull()).select(*spec.column_names,
+                                                              F.col("file_path").alias(SOURCE_FILE))
+        return rows, records.where(F.col("reason").isNotNull()).select("file_path", "record_index", "reason")
 
     def has_files(self, files: DataFrame, spec: TableSpec) -> bool:
         return not files_under(files, spec.load_prefix).isEmpty()
 
     # -- writing ---------------------------------------------------------------
-    def write_quarantine(self, spec: TableSpec, records: DataFrame, files: DataFrame) -> None:
-        self.store.append(records.withColumn("spec_name", F.lit(spec.spec_name)),
+    def stage_classified(self, files: DataFrame, spec: TableSpec, day: str | None = None) -> DataFrame:
+        """Classify the spec's files once, keep the result as a table, and return it read back."""
+        table = f"load_{spec.table_name}"
+        self.store.replace(self.classify(files, spec, day), QUARANTINE_NS, table)
+        return self.store.read(QUARANTINE_NS, table)
+
+    def write_quarantine(self, spec: TableSpec, classified: DataFrame) -> None:
+        """Set aside refused records (with reason) and unreadable files (whole, with reason)."""
+        refused = classified.where(F.col("reason").isNotNull())
+        self.store.append(refused.where(F.col("record_index").isNotNull())
+                          .select("file_path", "record_index", "reason")
+                          .withColumn("spec_name", F.lit(spec.spec_name)),
                           QUARANTINE_NS, f"{spec.table_name}_records")
-        self.store.append(self.quarantine_files(files, spec).withColumn("spec_name", F.lit(spec.spec_name)),
+        self.store.append(refused.where(F.col("record_index").isNull())
+                          .select("file_path", "arrived_at", "reason", "body")
+                          .withColumn("spec_name", F.lit(spec.spec_name)),
                           QUARANTINE_NS, f"{spec.table_name}_files")
 
     def ensure_master(self, spec: TableSpec, initial: DataFrame | None = None) -> None:
@@ -146,8 +190,10 @@ class Loader:
         if not self.has_files(files, spec):
             log.info("no files under %s; %s left unchanged", spec.load_prefix, spec.table_name)
             return LoadResult(spec.spec_name, False)
-        rows, quarantine = self.delta(files, spec, day if spec.filter_key else None)
-        self.write_quarantine(spec, quarantine, files)
+        classified = self.stage_classified(files, spec, day if spec.filter_key else None)
+        self.write_quarantine(spec, classified)
+        rows = classified.where(F.col("reason").isNull()).select(*spec.column_names,
+                                                                 F.col("file_path").alias(SOURCE_FILE))
         self.store.replace(rows, spec.namespace, spec.table_name)
         delta = self.store.read(spec.namespace, spec.table_name)
         if spec.is_incremental:
@@ -202,14 +248,12 @@ def backfill_by_day(loader: Loader, files: DataFrame, spec: TableSpec,
     source_table = f"{spec.table_name}_backfill_source"
     ns = spec.namespace
     if loader.store.current_version(ns, source_table) is None:
-        good, bad = loader.conformed(files, spec)
-        fitting, too_long = split_by_length(good, spec)
-        loader.write_quarantine(spec, bad.select("file_path", "record_index", "reason")
-                                .unionByName(too_long.select("file_path", "record_index", "reason")), files)
-        staged = (fitting.withColumn("_too_long", F.lit(False))
-                  .unionByName(too_long.drop("reason").withColumn("_too_long", F.lit(True)))
-                  .where(F.col(key).isNotNull())
-                  .select(*spec.column_names, F.col("file_path").alias(SOURCE_FILE), "_too_long",
+        classified = loader.stage_classified(files, spec)
+        loader.write_quarantine(spec, classified)
+        staged = (classified.where(F.col("record_index").isNotNull() & F.col(key).isNotNull()
+                                   & (F.col("reason").isNull() | (F.col("reason") == "too_long")))
+                  .select(*spec.column_names, F.col("file_path").alias(SOURCE_FILE),
+                          (F.col("reason") == "too_long").alias("_too_long"),
                           timestamp_to_date(F.col(key)).alias("_day")))
         loader.store.replace(staged, ns, source_table)
     staged = loader.store.read(ns, source_table)

@@ -14,10 +14,11 @@ Days are matched with plain equality, so a tuple with a NULL day keeps its row
 with NULL measures; organization and user type match NULL-safely, so the NULL
 group gets its own count and never collides with the text 'none'.
 
-Plan shape: one shuffle builds the distinct base; the three measure tables are
-aggregates of it (partial aggregation first) whose size is bounded by days x
-organizations and days x user types, so adaptive execution can broadcast them
-at run time after measuring them, and otherwise falls back to shuffle joins.
+Plan shape: one scan and one shuffle build the distinct base, shared by all
+branches; the three measure tables are aggregates of it (partial aggregation
+first) whose size is bounded by days x organizations and days x user types, so
+adaptive execution can broadcast them at run time after measuring them, and
+otherwise falls back to shuffle joins.
 """
 
 from __future__ import annotations
@@ -76,52 +77,62 @@ def window_count_org(base: DataFrame) -> DataFrame:
     return base.withColumn("total_events_by_date_by_org", F.count(F.lit(1)).over(w))
 
 
+def _same_day(left: str, right: str):
+    return F.col(f"{left}.{DAY}").eqNullSafe(F.col(f"{right}.{DAY}"))
+
+
+def _dated(measure: str, left: str = "b"):
+    """A joined measure, NULL when the base tuple has no day (days match by plain equality)."""
+    return F.when(F.col(f"{left}.{DAY}").isNotNull(), F.col(measure)).alias(measure.split(".", 1)[1])
+
+
 def join_daily_totals(base: DataFrame, totals: DataFrame | None = None) -> DataFrame:
-    """Attach the two per-day measures; a NULL day matches nothing (plain equality)."""
+    """Attach the two per-day measures; a NULL day gets NULL measures."""
     totals = daily_totals(base) if totals is None else totals
     b, d = base.alias("b"), totals.alias("d")
-    return b.join(d, F.col(f"b.{DAY}") == F.col(f"d.{DAY}"), "left").select(
+    return b.join(d, _same_day("b", "d"), "left").select(
         *[F.col(f"b.{c}") for c in base.columns],
-        F.col("d.total_events_by_date"), F.col("d.total_events_by_date_unique_users"))
+        _dated("d.total_events_by_date"), _dated("d.total_events_by_date_unique_users"))
 
 
 def join_null_safe(base: DataFrame) -> DataFrame:
     """Attach the per-organization and per-user-type counts.
 
-    The day matches with plain equality; organization and user type match
-    NULL-safely, so every tuple with a day matches exactly one group.
+    Organization and user type match NULL-safely, so every tuple with a day
+    matches exactly one group; a NULL day gets NULL counts.
     """
     b = base.alias("b")
     o = events_by_org(base).alias("o")
     t = events_by_usertype(base).alias("t")
-    return (b.join(o, (F.col(f"b.{DAY}") == F.col(f"o.{DAY}"))
-                   & F.col("b.organization_name").eqNullSafe(F.col("o.organization_name")), "left")
-             .join(t, (F.col(f"b.{DAY}") == F.col(f"t.{DAY}"))
-                   & F.col("b.user_type").eqNullSafe(F.col("t.user_type")), "left")
+    return (b.join(o, _same_day("b", "o") & F.col("b.organization_name").eqNullSafe(F.col("o.organization_name")),
+                   "left")
+             .join(t, _same_day("b", "t") & F.col("b.user_type").eqNullSafe(F.col("t.user_type")), "left")
              .select(*[F.col(f"b.{c}") for c in base.columns],
-                     F.col("o.total_events_by_date_by_org"), F.col("t.total_events_by_date_by_usertype")))
+                     _dated("o.total_events_by_date_by_org"), _dated("t.total_events_by_date_by_usertype")))
 
 
 def fact_rows(base: DataFrame) -> DataFrame:
-    """Fact rows (unordered) from base tuples."""
+    """Fact rows (unordered) from base tuples.
+
+    Days are joined NULL-safely and the measures of a NULL day are then set to
+    NULL, which equals a plain-equality left join. Joining this way keeps the
+    optimizer from adding a NOT NULL filter to the measure branches only, so
+    all four branches share one shuffle of the base instead of recomputing it.
+    """
     b = base.alias("b")
     d = daily_totals(base).alias("d")
     o = events_by_org(base).alias("o")
     t = events_by_usertype(base).alias("t")
 
-    def same_day(other: str):
-        return F.col(f"b.{DAY}") == F.col(f"{other}.{DAY}")
-
-    return (b.join(d, same_day("d"), "left")
-             .join(o, same_day("o") & F.col("b.organization_name").eqNullSafe(F.col("o.organization_name")), "left")
-             .join(t, same_day("t") & F.col("b.user_type").eqNullSafe(F.col("t.user_type")), "left")
+    return (b.join(d, _same_day("b", "d"), "left")
+             .join(o, _same_day("b", "o") & F.col("b.organization_name").eqNullSafe(F.col("o.organization_name")),
+                   "left")
+             .join(t, _same_day("b", "t") & F.col("b.user_type").eqNullSafe(F.col("t.user_type")), "left")
              .select(F.col(f"b.{DAY}").alias(DAY),
                      F.col("b.organization_name").alias("organization_name"),
                      F.col("b.user_type").alias("user_type"),
-                     F.col("d.total_events_by_date").alias("total_events_by_date"),
-                     F.col("d.total_events_by_date_unique_users").alias("total_events_by_date_unique_users"),
-                     F.col("o.total_events_by_date_by_org").alias("total_events_by_date_by_org"),
-                     F.col("t.total_events_by_date_by_usertype").alias("total_events_by_date_by_usertype")))
+                     _dated("d.total_events_by_date"), _dated("d.total_events_by_date_unique_users"),
+                     _dated("o.total_events_by_date_by_org"), _dated("t.total_events_by_date_by_usertype")))
 
 
 def sort_by_date(facts: DataFrame) -> DataFrame:

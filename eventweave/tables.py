@@ -7,8 +7,8 @@ Two layouts, both plain Parquet on a shared file system:
   write has committed (Spark's ``_SUCCESS`` marker), so a failed rebuild leaves
   the previous contents in place and readers never see a half-written table.
 * Master (history) tables are partitioned by the day of their upsert key. An
-  upsert recomputes only the partitions the delta touches, stages them, and
-  swaps them in with dynamic partition overwrite; other partitions keep their
+  upsert recomputes only the partitions the delta touches and swaps them in
+  with dynamic partition overwrite at job commit; other partitions keep their
   files.
 """
 
@@ -84,12 +84,16 @@ class TableStore:
         return self._exists(f"{self.location(namespace, table)}/_SUCCESS")
 
     def _clustered(self, df: DataFrame, partition_col: str, order_cols: list[str]) -> DataFrame:
-        """Range-partition rows by partition value (then ``order_cols``) before a partitioned write.
+        """Prepare rows for a partitioned write.
 
-        Each task then writes a contiguous run of partitions, so a small partition
-        becomes one file while a very large one is split across several tasks.
+        The rebalance hint lets adaptive execution size the write tasks from
+        the measured shuffle: a large partition value is split across several
+        tasks, small ones are merged, so files are neither tiny nor huge. Rows
+        are sorted by partition value and ``order_cols`` inside each task, which
+        keeps Parquet min/max statistics tight on the key.
         """
-        return df.repartitionByRange(F.col(partition_col), *[F.col(c) for c in order_cols])
+        return df.hint("rebalance", partition_col).sortWithinPartitions(
+            F.col(partition_col), *[F.col(c) for c in order_cols])
 
     def create_master(self, df: DataFrame, namespace: str, table: str, partition_col: str,
                       order_cols: list[str] | None = None) -> None:
@@ -106,15 +110,13 @@ class TableStore:
 
     def overwrite_partitions(self, df: DataFrame, namespace: str, table: str, partition_col: str,
                              order_cols: list[str] | None = None) -> None:
-        """Replace exactly the partitions present in ``df``.
+        """Replace exactly the partitions present in ``df``; other partitions keep their files.
 
-        The new partition contents are first written to a staging folder, so the
-        swap reads committed files rather than the partitions it replaces.
+        ``df`` may read the partitions it replaces: Spark writes the new files to
+        a staging folder and swaps the partitions only when the job commits, so
+        a failed job leaves the table as it was.
         """
-        staging = f"{self.root}/_staging/{namespace}.{table}-{uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (self._clustered(staged.select(*df.columns), partition_col, order_cols or [])
+        (self._clustered(df, partition_col, order_cols or [])
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(partition_col).parquet(self.location(namespace, table)))
 
