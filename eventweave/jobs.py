@@ -154,6 +154,11 @@ def orphan_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.orphan_org_names(_events(spark, data_dir), _orgs(spark, data_dir))
 
 
+def org_renames(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organization keys that appear under more than one name across snapshot files."""
+    return reports.org_renames(_orgs(spark, data_dir))
+
+
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_record_report(_events(spark, data_dir))
 
@@ -525,8 +530,8 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """First message (smallest id) of every distinct body on the log."""
     run = new_run_dir(spark, "stream_dedup_messages")
     out = f"{run}/dedup"
-    run_to_completion(stream_msgs.start_dedup(spark, _message_stream(spark, data_dir), out, f"{run}/checkpoint"))
-    return spark.read.schema("message_id long, value string, bucket int").parquet(out).select("message_id", "value")
+    run_to_completion(stream_msgs.start_dedup(_message_stream(spark, data_dir), out, f"{run}/checkpoint"))
+    return stream_msgs.first_messages(spark, out)
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,18 +64,6 @@ def conform_to_spec(records: DataFrame, spec: TableSpec, carry: list[str],
     return good, quarantined
 
 
-def split_by_length(rows: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """Split into (rows within the declared lengths, over-long rows).
-
-    Values longer than their length only because of trailing spaces are cut
-    to fit, as a ``varchar(n)`` column stores them.
-    """
-    flagged = rows.withColumn("_too_long", any_over_length(spec.lengths))
-    fitting = fit_lengths(flagged.where(~F.col("_too_long")).drop("_too_long"), spec.lengths)
-    too_long = flagged.where(F.col("_too_long")).drop("_too_long").withColumn("reason", F.lit("too_long"))
-    return fitting, too_long
-
-
 def message_checks(messages: DataFrame, spec: TableSpec) -> DataFrame:
     """Decode message bodies and tag each with the first check it fails.
 

@@ -111,17 +111,6 @@ class Loader:
         return fit_lengths(kept, spec.lengths).select(
             "file_path", "record_index", *spec.column_names, "reason", "arrived_at", "body")
 
-    def delta(self, files: DataFrame, spec: TableSpec, day: str | None = None,
-              check_lengths: bool = True) -> tuple[DataFrame, DataFrame]:
-        """The rows a load of ``spec`` writes (spec columns + source_file), and its record quarantine."""
-        classified = self.classify(files, spec, day if spec.filter_key else None)
-        records = classified.where(F.col("record_index").isNotNull())
-        if not check_lengths:
-            records = records.where(F.coalesce(F.col("reason") != "too_long", F.lit(True)))
-        rows = records.where(F.col("reason").isNull()).select(*spec.column_names,
-                                                              F.col("file_path").alias(SOURCE_FILE))
-        return rows, records.where(F.col("reason").isNotNull()).select("file_path", "record_index", "reason")
-
     def has_files(self, files: DataFrame, spec: TableSpec) -> bool:
         return not files_under(files, spec.load_prefix).isEmpty()
 

@@ -277,3 +277,22 @@ def day_bounds(events: DataFrame) -> DataFrame:
 def length_check(events: DataFrame, lengths: dict[str, int]) -> DataFrame:
     """One row per (row, column) whose value exceeds its declared length."""
     return length_violations(events, lengths, ["id", "received_at", "source_file"])
+
+
+def org_renames(orgs: DataFrame) -> DataFrame:
+    """Organization keys carried under more than one name across snapshot files.
+
+    Per key: the number of distinct non-NULL names, the name in its earliest
+    file and the name in its latest file (files in path order; within one file
+    the smallest name). Names compare exactly, so a change of case or spaces
+    counts as a rename.
+    """
+    named = orgs.where(F.col("organization_key").isNotNull() & F.col("organization_name").isNotNull())
+    per_file = named.groupBy("organization_key", "source_file").agg(
+        F.min("organization_name").alias("file_name"),
+        F.collect_set("organization_name").alias("file_names"))
+    return (per_file.groupBy("organization_key")
+            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("file_names")))).cast("long").alias("names"),
+                 F.min_by("file_name", "source_file").alias("first_name"),
+                 F.max_by("file_name", "source_file").alias("latest_name"))
+            .where(F.col("names") > 1))

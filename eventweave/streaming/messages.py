@@ -191,44 +191,29 @@ def late_arrivals(messages: DataFrame, spec: TableSpec, threshold_micros: int =
             .where(F.col("delay_us") > F.lit(threshold_micros)))
 
 
-def start_dedup(spark: SparkSession, messages: DataFrame, out_path: str, checkpoint: str,
-                buckets: int = 64, **trigger) -> StreamingQuery:
-    """Keep, for each distinct message body, the smallest message_id carrying it.
-
-    The table is partitioned by a hash bucket of the body; each batch merges
-    its own minimum per body into the buckets it touches. Taking a minimum is
-    idempotent, so a replayed batch changes nothing, and the result does not
-    depend on how the log is split into batches.
+def start_dedup(messages: DataFrame, out_path: str, checkpoint: str, **trigger) -> StreamingQuery:
+    """Track, for each distinct message body, the smallest message_id carrying it.
+
+    A stateful streaming aggregation keeps one minimum per body in the state
+    store (checkpointed, so it survives restarts); each micro-batch writes only
+    the bodies whose minimum it changed, as its own ``batch_id`` partition, so
+    a batch costs work in proportion to its own size and a replay rewrites the
+    same partition. :func:`first_messages` reads the current answer.
     """
-    bucket = F.pmod(F.xxhash64("value"), F.lit(buckets)).cast("int")
-    schema = "message_id long, value string, bucket int"
+    firsts = messages.groupBy("value").agg(F.min("message_id").alias("message_id"))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        mins = batch.groupBy("value").agg(F.min("message_id").alias("message_id")).withColumn("bucket", bucket)
-        mins = mins.persist()
-        try:
-            touched = [r[0] for r in mins.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            current = spark.read.schema(schema).parquet(out_path).where(F.col("bucket").isin(touched)) \
-                if _has_data(spark, out_path) else spark.createDataFrame([], schema)
-            merged = (current.unionByName(mins.select("message_id", "value", "bucket"))
-                      .groupBy("bucket", "value").agg(F.min("message_id").alias("message_id")))
-            staging = f"{out_path}_staging/batch_id={batch_id}"
-            merged.write.mode("overwrite").parquet(staging)
-            (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(out_path))
-        finally:
-            mins.unpersist()
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch.select("message_id", "value"), out_path, batch_id)
 
-    return (messages.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return (firsts.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
-def _has_data(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return bool(fs.exists(jvm_path))
+def first_messages(spark: SparkSession, path: str) -> DataFrame:
+    """Current result of :func:`start_dedup`: one row per distinct body with its first message_id."""
+    rows = spark.read.schema("message_id long, value string, batch_id long").parquet(path)
+    return rows.groupBy("value").agg(F.min("message_id").alias("message_id")).select("message_id", "value")
 
 
 def start_hourly_org_activity(messages: DataFrame, spec: TableSpec, out_path: str, checkpoint: str,

@@ -104,10 +104,6 @@ class TableStore:
     def read_master(self, namespace: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.location(namespace, table))
 
-    def partition_values(self, namespace: str, table: str, partition_col: str) -> list[str]:
-        prefix = f"{partition_col}="
-        return [n[len(prefix):] for n in self._children(self.location(namespace, table)) if n.startswith(prefix)]
-
     def overwrite_partitions(self, df: DataFrame, namespace: str, table: str, partition_col: str,
                              order_cols: list[str] | None = None) -> None:
         """Replace exactly the partitions present in ``df``; other partitions keep their files.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-import os
 import tempfile
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -179,3 +178,12 @@ def test_sessions_match_brute_force(spark, mini_dir):
         expected.append((uid, start, prev, n))
     got = jobs.stream_user_sessions(spark, mini_dir).collect()
     assert as_bag(got) == as_bag(expected)
+
+
+def test_dedup_does_not_depend_on_batching(spark, mini_dir):
+    work = tempfile.mkdtemp(prefix="eventweave-dedup-")
+    stream = message_log_stream(spark, f"{mini_dir}/message_log", max_files_per_trigger=1)
+    run_to_completion(stream_msgs.start_dedup(stream, f"{work}/out", f"{work}/checkpoint"))
+    got = stream_msgs.first_messages(spark, f"{work}/out").collect()
+    expected = duck_for(mini_dir).sql("SELECT min(message_id), value FROM event_messages GROUP BY value").fetchall()
+    assert as_bag(got) == as_bag(expected)
