@@ -242,7 +242,7 @@ def backfill_by_day(loader: Loader, files: DataFrame, spec: TableSpec,
         staged = (classified.where(F.col("record_index").isNotNull() & F.col(key).isNotNull()
                                    & (F.col("reason").isNull() | (F.col("reason") == "too_long")))
                   .select(*spec.column_names, F.col("file_path").alias(SOURCE_FILE),
-                          (F.col("reason") == "too_long").alias("_too_long"),
+                          F.coalesce(F.col("reason") == "too_long", F.lit(False)).alias("_too_long"),
                           timestamp_to_date(F.col(key)).alias("_day")))
         loader.store.replace(staged, ns, source_table)
     staged = loader.store.read(ns, source_table)
