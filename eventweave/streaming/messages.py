@@ -146,20 +146,31 @@ def daily_counts(rows: DataFrame) -> DataFrame:
 def sessions(rows: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Activity sessions per id: a gap above ``gap_micros`` starts a new session.
 
-    A gap of exactly the limit continues the session. Rows are first collapsed
-    to one per (id, timestamp) with a count, so repeated messages cost nothing
-    extra in the per-user ordering.
+    A gap of exactly the limit continues the session. Built in two levels so a
+    user with a very long history is not one task's sort:
+
+    1. rows collapse to one per (id, timestamp) with a count, and sessions are
+       formed inside each (id, day) chunk - chunks of one user run in parallel;
+    2. the chunk sessions (far fewer than rows) are stitched per id: a chunk
+       session continues the previous one when the gap between them is within
+       the limit.
     """
     points = (rows.where(F.col("id").isNotNull() & F.col("received_at").isNotNull())
-              .groupBy("id", "received_at").agg(F.count(F.lit(1)).alias("n")))
-    w = Window.partitionBy("id").orderBy("received_at")
+              .groupBy("id", "received_at").agg(F.count(F.lit(1)).alias("n"))
+              .withColumn("_chunk", timestamp_to_date(F.col("received_at"))))
     t = epoch_micros(F.col("received_at"))
-    marked = points.withColumn("_start", F.coalesce(
-        (t - F.lag(t).over(w)) > F.lit(gap_micros), F.lit(True)).cast("int"))
-    numbered = marked.withColumn("_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy("id", "_session")
-            .agg(F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
-                 F.sum("n").alias("events"))
+    w1 = Window.partitionBy("id", "_chunk").orderBy("received_at")
+    local = (points.withColumn("_new", F.coalesce((t - F.lag(t).over(w1)) > F.lit(gap_micros), F.lit(True)).cast("int"))
+             .withColumn("_local", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
+             .groupBy("id", "_chunk", "_local")
+             .agg(F.min("received_at").alias("s"), F.max("received_at").alias("e"), F.sum("n").alias("n")))
+    w2 = Window.partitionBy("id").orderBy("s")
+    gap = epoch_micros(F.col("s")) - epoch_micros(F.lag("e").over(w2))
+    stitched = (local.withColumn("_new", F.coalesce(gap > F.lit(gap_micros), F.lit(True)).cast("int"))
+                .withColumn("_session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0))))
+    return (stitched.groupBy("id", "_session")
+            .agg(F.min("s").alias("session_start"), F.max("e").alias("session_end"),
+                 F.sum("n").cast("long").alias("events"))
             .drop("_session"))
 
 
