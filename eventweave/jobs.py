@@ -21,7 +21,7 @@ from eventweave.plans import identity, loads, model, reports, risk, sql_model as
 from eventweave.sources import csv_text, jdbc
 from eventweave.sources import raw_files as rf
 from eventweave.session import new_run_dir, shared_dir
-from eventweave.sources.tables import read_table, table_path
+from eventweave.sources.tables import read_table, spread, table_path
 from eventweave.spec import TableSpec, specs_from_frame
 from eventweave.streaming import files as stream_files
 from eventweave.streaming import messages as stream_msgs
@@ -211,11 +211,11 @@ def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- raw files and conforming ---------------------------------------------------
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_files")
+    return spread(read_table(spark, data_dir, "raw_files"))
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "event_messages")
+    return spread(read_table(spark, data_dir, "event_messages"))
 
 
 def _loader(spark: SparkSession, data_dir: str, job_name: str) -> tuple[loads.Loader, TableStore]:
@@ -378,7 +378,7 @@ def fact_refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row as a one-line JSON message body (null keys kept, microseconds kept)."""
-    events = _events(spark, data_dir)
+    events = spread(_events(spark, data_dir))
     spec = _specs(spark, data_dir)["raw_events"]
     return events.select(encode_record(events.schema, spec.column_names).alias("value"))
 
@@ -557,7 +557,7 @@ def stream_hourly_org_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history's spec columns as CSV files (header in every file); returns the lines."""
     spec = _specs(spark, data_dir)["raw_events"]
-    events = _events(spark, data_dir)
+    events = spread(_events(spark, data_dir))
     folder = f"{new_run_dir(spark, 'csv_export')}/raw_events_csv"
     csv_text.write_csv(events, spec.column_names, folder, spec.delimiter)
     header = spark.range(1).select(F.lit(csv_text.header_line(spec.column_names, spec.delimiter)).alias("line"))

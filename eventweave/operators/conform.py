@@ -74,7 +74,9 @@ def message_checks(messages: DataFrame, spec: TableSpec) -> DataFrame:
     trailing spaces), or NULL when the message loads.
 
     The body is parsed once; fields and flags are computed in separate
-    projections so each expression stays small.
+    projections so each expression stays small. The result leaves through a
+    one-row generator, so a later filter on ``reason`` cannot be pushed below
+    it and inline the parse a second time.
     """
     passthrough = [F.col(c) for c in messages.columns]
     parsed = messages.select(*passthrough, parse_json(F.col("value")).alias("_record"))
@@ -93,8 +95,9 @@ def message_checks(messages: DataFrame, spec: TableSpec) -> DataFrame:
               .when(F.col("_missing") > 0, F.lit("missing_key"))
               .when(bad_type, F.lit("bad_timestamp"))
               .when(any_over_length(spec.lengths), F.lit("too_long")))
-    return decoded.select(*passthrough, *[F.col(c.name) for c in spec.columns],
-                          F.col("_obj").alias("is_object"), reason.alias("reason"))
+    checked = F.struct(*passthrough, *[F.col(c.name) for c in spec.columns],
+                       F.col("_obj").alias("is_object"), reason.alias("reason"))
+    return decoded.select(F.inline(F.array(checked)))
 
 
 def loadable_messages(checked: DataFrame, spec: TableSpec, carry: list[str]) -> DataFrame:
