@@ -27,7 +27,7 @@ from eventweave.streaming import files as stream_files
 from eventweave.streaming import messages as stream_msgs
 from eventweave.streaming import sources as streams_src
 from eventweave.streaming.sinks import run_to_completion
-from eventweave.tables import TableStore, partition_filter
+from eventweave.tables import TableStore
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -269,6 +269,13 @@ def _delta_rows(spark: SparkSession, data_dir: str, loader: loads.Loader) -> Dat
     return good.select(*spec.column_names, F.col("file_path").alias(loads.SOURCE_FILE))
 
 
+def _written_delta(loader: loads.Loader, rows: DataFrame) -> DataFrame:
+    """Write rows as the events delta table and return them read back, so files are parsed once."""
+    spec = loader.specs["raw_events"]
+    loader.store.replace(rows, spec.namespace, spec.table_name)
+    return loader.store.read(spec.namespace, spec.table_name)
+
+
 def anti_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """History rows an upsert of all event files would delete (shared received_at)."""
     loader, _ = _loader(spark, data_dir, "anti_join_keys")
@@ -285,7 +292,7 @@ def delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     loader, _ = _loader(spark, data_dir, "delta_upsert")
     spec = loader.specs["raw_events"]
     loader.ensure_master(spec, _events(spark, data_dir))
-    loader.upsert_into_master(spec, _delta_rows(spark, data_dir, loader))
+    loader.upsert_into_master(spec, _written_delta(loader, _delta_rows(spark, data_dir, loader)))
     return loader.history(spec)
 
 
@@ -295,7 +302,7 @@ def multi_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = loader.specs["raw_events"]
     winners = upsert_ops.last_file_wins(_delta_rows(spark, data_dir, loader), "received_at", loads.SOURCE_FILE)
     loader.ensure_master(spec, _events(spark, data_dir))
-    loader.upsert_into_master(spec, winners)
+    loader.upsert_into_master(spec, _written_delta(loader, winners))
     return loader.history(spec)
 
 
@@ -366,9 +373,9 @@ def fact_refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     store.create_master(model.fact_rows(model.daily_activity(events)).withColumn("fact_day", day_part),
                         "modelled", "fact_events", "fact_day")
     loader.ensure_master(spec, events)
-    touched = loader.upsert_into_master(spec, _delta_rows(spark, data_dir, loader))
+    touched = loader.upsert_into_master(spec, _written_delta(loader, _delta_rows(spark, data_dir, loader)))
     if touched:
-        changed = loader.read_master(spec).where(partition_filter(loads.PARTITION, touched)).drop(loads.PARTITION)
+        changed = loader.read_partitions(spec, touched)
         store.overwrite_partitions(model.fact_rows(model.daily_activity(changed)).withColumn("fact_day", day_part),
                                    "modelled", "fact_events", "fact_day")
     return store.read_master("modelled", "fact_events").select(*model.FACT_COLUMNS)

@@ -25,7 +25,7 @@ from eventweave.operators.conform import cast_failures, conform_to_spec, typed_c
 from eventweave.operators.upsert import upsert
 from eventweave.sources.raw_files import files_under, scan_records
 from eventweave.spec import TableSpec
-from eventweave.tables import TableStore, partition_filter
+from eventweave.tables import TableStore
 
 log = logging.getLogger(__name__)
 
@@ -148,6 +148,14 @@ class Loader:
         path = self.store.location(spec.namespace, spec.master_table)
         return self.spark.read.schema(schema).parquet(path)
 
+    def read_partitions(self, spec: TableSpec, values: list) -> DataFrame:
+        """Master rows of the listed partitions only (without the partition column)."""
+        schema = stored_schema(spec)
+        paths = self.store.partition_paths(spec.namespace, spec.master_table, PARTITION, values)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
     def history(self, spec: TableSpec) -> DataFrame:
         return self.read_master(spec).drop(PARTITION)
 
@@ -163,8 +171,7 @@ class Loader:
             touched = [r[0] for r in keyed.select(PARTITION).distinct().collect()]
         if not touched:
             return []
-        current = self.read_master(spec).where(partition_filter(PARTITION, touched))
-        replaced = upsert(current.drop(PARTITION), delta, spec.delta_key)
+        replaced = upsert(self.read_partitions(spec, touched), delta, spec.delta_key)
         self.store.overwrite_partitions(replaced.withColumn(PARTITION, partition_expr(spec)),
                                         spec.namespace, spec.master_table, PARTITION, [spec.delta_key])
         return touched

@@ -104,6 +104,16 @@ class TableStore:
     def read_master(self, namespace: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.location(namespace, table))
 
+    def partition_paths(self, namespace: str, table: str, partition_col: str, values: list) -> list[str]:
+        """Folders of the listed partition values that exist (None is the NULL partition).
+
+        Reading these paths directly lists only them, instead of every
+        partition of a history that may span years.
+        """
+        base = self.location(namespace, table)
+        paths = [f"{base}/{partition_col}={NULL_PARTITION if v is None else v}" for v in values]
+        return [p for p in paths if self._exists(p)]
+
     def overwrite_partitions(self, df: DataFrame, namespace: str, table: str, partition_col: str,
                              order_cols: list[str] | None = None) -> None:
         """Replace exactly the partitions present in ``df``; other partitions keep their files.
@@ -122,12 +132,3 @@ class TableStore:
         if partition_col:
             writer = writer.partitionBy(partition_col)
         writer.parquet(self.location(namespace, table))
-
-
-def partition_filter(column: str, values: list) -> "F.Column":
-    """Predicate selecting the listed partition values, NULL included when listed."""
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
