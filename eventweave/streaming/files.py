@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventweave.functions.json import reencode_records
 from eventweave.sources.raw_files import EVENT_FIELDS, files_under, record_count, scan_records
+from eventweave.sources.tables import spread
 from eventweave.streaming.sinks import BATCH, write_batch
 
 
@@ -101,7 +102,7 @@ def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoi
         target = f"{log_dir.rstrip('/')}/{BATCH}={batch_id}"
         if _committed(spark, target):
             return
-        batch = batch.persist()
+        batch = spread(batch).persist()
         try:
             messages = messages_of(batch, prefix).withColumn("published_at", F.col("arrived_at")).drop("arrived_at")
             write_batch(unreadable_report(batch, prefix), report_dir, batch_id)

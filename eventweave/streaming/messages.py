@@ -18,8 +18,10 @@ from eventweave.functions.timestamps import (day_window, epoch_micros, ntz_liter
                                              timestamp_to_date)
 from eventweave.operators.conform import loadable_messages, message_checks
 from eventweave.plans import model
+from eventweave.sources.tables import spread
 from eventweave.spec import TableSpec
 from eventweave.streaming.sinks import BATCH, write_batch
+from eventweave.tables import replace_partitions
 
 LATE_AFTER_MICROS = 3_600_000_000
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
@@ -58,7 +60,7 @@ class MessageConsumer:
         return self.spark.read.schema(schema).parquet(self.quarantine_path).drop(BATCH)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        checked = message_checks(batch, self.spec).persist()
+        checked = message_checks(spread(batch), self.spec).persist()
         try:
             loaded = loadable_messages(checked, self.spec, self.key)
             write_batch(loaded, self.staging_path, batch_id, ["received_at"])
@@ -87,8 +89,7 @@ class MessageConsumer:
                 return
             touched = self.staging().where(days_filter(F.col("received_at"), days))
             result = build(touched).withColumn(PART, F.col("_day").cast("string")).drop("_day")
-            (result.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(PART).parquet(path))
+            replace_partitions(result, path, PART)
         self.refreshers.append(refresh)
 
     def with_daily_counts(self) -> str:
@@ -122,16 +123,18 @@ class MessageConsumer:
 def days_filter(ts, days: list) -> "F.Column":
     """Rows whose timestamp falls on one of the days ('YYYY-MM-DD', or None for NULL).
 
-    Written as ranges on the timestamp itself, so Parquet statistics can skip
-    row groups of other days.
+    One overall range on the timestamp (which Parquet statistics can use to
+    skip row groups) and one set-membership test on the day, so the predicate
+    stays small however many days a batch touches.
     """
+    dated = sorted(d for d in days if d is not None)
     cond = F.lit(False)
-    for day in days:
-        if day is None:
-            cond = cond | ts.isNull()
-        else:
-            start, end = day_window(day)
-            cond = cond | ((ts >= ntz_literal(start)) & (ts < ntz_literal(end)))
+    if dated:
+        start, end = day_window(dated[0])[0], day_window(dated[-1])[1]
+        cond = ((ts >= ntz_literal(start)) & (ts < ntz_literal(end))
+                & timestamp_to_date(ts).isin([day_window(d)[0].date() for d in dated]))
+    if any(d is None for d in days):
+        cond = cond | ts.isNull()
     return cond
 
 

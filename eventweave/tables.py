@@ -22,6 +22,30 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+def clustered(df: DataFrame, partition_col: str, order_cols: list[str] | None = None) -> DataFrame:
+    """Prepare rows for a partitioned write.
+
+    The rebalance hint lets adaptive execution size the write tasks from the
+    measured shuffle: a large partition value is split across several tasks,
+    small ones are merged, so files are neither tiny nor huge. Rows are sorted
+    by partition value and ``order_cols`` inside each task, which keeps Parquet
+    min/max statistics tight on the key.
+    """
+    return df.hint("rebalance", partition_col).sortWithinPartitions(
+        F.col(partition_col), *[F.col(c) for c in (order_cols or [])])
+
+
+def replace_partitions(df: DataFrame, path: str, partition_col: str, order_cols: list[str] | None = None) -> None:
+    """Replace exactly the partitions of the table at ``path`` that ``df`` has rows for.
+
+    ``df`` may read the partitions it replaces: Spark writes the new files to
+    a staging folder and swaps the partitions only when the job commits, so a
+    failed job leaves the table as it was; other partitions keep their files.
+    """
+    (clustered(df, partition_col, order_cols).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+
+
 class TableStore:
     """Tables of one warehouse root, addressed by namespace and table name."""
 
@@ -83,22 +107,10 @@ class TableStore:
     def master_exists(self, namespace: str, table: str) -> bool:
         return self._exists(f"{self.location(namespace, table)}/_SUCCESS")
 
-    def _clustered(self, df: DataFrame, partition_col: str, order_cols: list[str]) -> DataFrame:
-        """Prepare rows for a partitioned write.
-
-        The rebalance hint lets adaptive execution size the write tasks from
-        the measured shuffle: a large partition value is split across several
-        tasks, small ones are merged, so files are neither tiny nor huge. Rows
-        are sorted by partition value and ``order_cols`` inside each task, which
-        keeps Parquet min/max statistics tight on the key.
-        """
-        return df.hint("rebalance", partition_col).sortWithinPartitions(
-            F.col(partition_col), *[F.col(c) for c in order_cols])
-
     def create_master(self, df: DataFrame, namespace: str, table: str, partition_col: str,
                       order_cols: list[str] | None = None) -> None:
         """Create a partitioned master table (fails if it already exists)."""
-        (self._clustered(df, partition_col, order_cols or []).write.mode("errorifexists")
+        (clustered(df, partition_col, order_cols).write.mode("errorifexists")
          .partitionBy(partition_col).parquet(self.location(namespace, table)))
 
     def read_master(self, namespace: str, table: str) -> DataFrame:
@@ -116,15 +128,8 @@ class TableStore:
 
     def overwrite_partitions(self, df: DataFrame, namespace: str, table: str, partition_col: str,
                              order_cols: list[str] | None = None) -> None:
-        """Replace exactly the partitions present in ``df``; other partitions keep their files.
-
-        ``df`` may read the partitions it replaces: Spark writes the new files to
-        a staging folder and swaps the partitions only when the job commits, so
-        a failed job leaves the table as it was.
-        """
-        (self._clustered(df, partition_col, order_cols or [])
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(partition_col).parquet(self.location(namespace, table)))
+        """Replace exactly the partitions present in ``df`` (see :func:`replace_partitions`)."""
+        replace_partitions(df, self.location(namespace, table), partition_col, order_cols)
 
     def append(self, df: DataFrame, namespace: str, table: str, partition_col: str | None = None) -> None:
         """Append rows; the first append creates the table."""
