@@ -78,10 +78,14 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.withColumn("deletion_risk", vector_to_array(F.col("probability"))[1])
 
 
-def deletion_risk(events: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Train on every labelled user and score the active ones."""
-    features = user_features(events, orgs)
+def deletion_risk_from_features(features: DataFrame) -> DataFrame:
+    """Train on every labelled user of a feature table and score its active users."""
     model = train(features)
     active = features.where(F.col("label") == 0.0)
     return score(model, active).select("id", "organization_name", "user_type", "plan_name", "events",
                                        "deletion_risk")
+
+
+def deletion_risk(events: DataFrame, orgs: DataFrame) -> DataFrame:
+    """Train on every labelled user and score the active ones."""
+    return deletion_risk_from_features(user_features(events, orgs))

@@ -27,13 +27,15 @@ def move_files(uris: list[str], root: str, archive_dir: str, spark) -> None:
     root_path = jvm.org.apache.hadoop.fs.Path(root)
     fs = root_path.getFileSystem(conf)
     root_text = fs.makeQualified(root_path).toUri().getPath().rstrip("/") + "/"
+    made = set()
     for uri in uris:
         source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
         relative = source.toUri().getPath()[len(root_text):]
-        target = jvm.org.apache.hadoop.fs.Path(f"{archive_dir.rstrip('/')}/{relative}")
-        fs.mkdirs(target.getParent())
-        if fs.exists(source):
-            fs.rename(source, target)
+        parent, _, _ = f"{archive_dir.rstrip('/')}/{relative}".rpartition("/")
+        if parent not in made:
+            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(parent))
+            made.add(parent)
+        fs.rename(source, jvm.org.apache.hadoop.fs.Path(f"{archive_dir.rstrip('/')}/{relative}"))
 
 
 def _committed(spark, folder: str) -> bool:
