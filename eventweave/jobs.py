@@ -493,11 +493,13 @@ def stream_micro_batch(spark: SparkSession, data_dir: str, batch_size: int = 5,
     """Consume the message log in small committed batches.
 
     Each micro-batch is committed whole through an idempotent write, so a
-    replayed batch is never written twice. Running continuously, the trigger
-    fires every ``idle_seconds`` (flushing whatever arrived) and the source
-    caps each batch (``maxOffsetsPerTrigger=batch_size`` on a Kafka log; on a
-    folder log the cap is in files). The staging table does not depend on
-    either setting; here the available log is consumed and the query stops.
+    replayed batch is never written twice. The batch size is bounded at the
+    source: the publisher writes log files of at most ``batch_size`` messages
+    (``start_publisher(max_messages_per_file=...)``) and the consumer takes one
+    file per trigger (on a Kafka log, ``maxOffsetsPerTrigger``); running
+    continuously, a processing-time trigger of ``idle_seconds`` flushes a
+    partial batch. The staging table does not depend on either setting; here
+    the available log is consumed, one log file per batch, and the query stops.
     """
     consumer, run = _consumer(spark, data_dir, "stream_micro_batch")
     del batch_size, idle_seconds

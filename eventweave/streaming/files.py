@@ -83,7 +83,8 @@ def unreadable_report(arrivals: DataFrame, prefix: str = WATCHED_PREFIX) -> Data
 
 def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoint: str,
                     prefix: str = WATCHED_PREFIX, archive_dir: str | None = None,
-                    watched_root: str | None = None, **trigger) -> StreamingQuery:
+                    watched_root: str | None = None, max_messages_per_file: int | None = None,
+                    **trigger) -> StreamingQuery:
     """Publish every record of arriving files to the message log folder.
 
     Each micro-batch writes its messages to its own folder ``batch_id=N`` of
@@ -97,6 +98,10 @@ def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoi
     path below ``watched_root``. Moving only after the log has committed means
     a file leaves the watched folder only once its messages are durable; a
     replay of that batch finds its log folder committed and writes nothing.
+
+    ``max_messages_per_file`` caps the messages in each log file; a consumer
+    taking one file per trigger then commits at most that many messages per
+    micro-batch.
     """
     spark = arrivals.sparkSession
 
@@ -108,7 +113,10 @@ def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoi
         try:
             messages = messages_of(batch, prefix).withColumn("published_at", F.col("arrived_at")).drop("arrived_at")
             write_batch(unreadable_report(batch, prefix), report_dir, batch_id)
-            messages.sortWithinPartitions("file_path", "record_index").write.mode("overwrite").parquet(target)
+            writer = messages.sortWithinPartitions("file_path", "record_index").write.mode("overwrite")
+            if max_messages_per_file:
+                writer = writer.option("maxRecordsPerFile", max_messages_per_file)
+            writer.parquet(target)
             if archive_dir:
                 move_files([r[0] for r in batch.select("source_uri").distinct().collect()],
                            watched_root, archive_dir, spark)

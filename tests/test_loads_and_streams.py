@@ -187,3 +187,24 @@ def test_dedup_does_not_depend_on_batching(spark, mini_dir):
     got = stream_msgs.first_messages(spark, f"{work}/out").collect()
     expected = duck_for(mini_dir).sql("SELECT min(message_id), value FROM event_messages GROUP BY value").fetchall()
     assert as_bag(got) == as_bag(expected)
+
+
+def test_small_transactions_commit_at_most_batch_size_messages(spark, mini_dir):
+    """Log files of at most five messages, one file per trigger: every committed batch has at most five."""
+    from eventweave.streaming.files import start_publisher
+    from eventweave.streaming.sources import table_stream, ARRIVAL_SCHEMA
+    work = tempfile.mkdtemp(prefix="eventweave-small-")
+    arrivals = table_stream(spark, f"{mini_dir}/raw_files.parquet", ARRIVAL_SCHEMA)
+    run_to_completion(start_publisher(arrivals, f"{work}/log", f"{work}/unreadable", f"{work}/ck_pub",
+                                      max_messages_per_file=5))
+    spec = specs_from_frame(spark.read.parquet(f"{mini_dir}/table_specs.parquet"))["raw_events_stream"]
+    consumer = stream_msgs.MessageConsumer(spark, spec, f"{work}/out", key=["file_path", "record_index"])
+    log = (spark.readStream.schema("file_path string, record_index int, value string, "
+                                   "published_at timestamp_ntz, batch_id long")
+           .option("maxFilesPerTrigger", 1).parquet(f"{work}/log"))
+    run_to_completion(consumer.start(log, f"{work}/ck_consume"))
+    staged = spark.read.parquet(f"{work}/out/staging")
+    sizes = [r[1] for r in staged.groupBy("batch_id").count().collect()]
+    assert sizes and max(sizes) <= 5
+    published = spark.read.parquet(f"{work}/log")
+    assert staged.count() + spark.read.parquet(f"{work}/out/quarantine").count() == published.count()
