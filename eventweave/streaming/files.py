@@ -16,26 +16,25 @@ from eventweave.sources.tables import spread
 from eventweave.streaming.sinks import BATCH, write_batch
 
 
-def move_files(uris: list[str], root: str, archive_dir: str, spark) -> None:
-    """Move files below ``root`` to the same relative path below ``archive_dir``.
+def move_files(paths: list[str], root: str, archive_dir: str, spark) -> list[str]:
+    """Move files ``<root>/<path>`` to ``<archive_dir>/<path>``; returns the paths moved.
 
     Runs on the driver through the Hadoop file system, like Spark's own source
-    clean-up; the list is one micro-batch's files, bounded by the trigger.
+    clean-up; the list is one micro-batch's files, bounded by the trigger. A
+    file that is already gone (moved by an earlier attempt) is skipped.
     """
     jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    root_path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = root_path.getFileSystem(conf)
-    root_text = fs.makeQualified(root_path).toUri().getPath().rstrip("/") + "/"
-    made = set()
-    for uri in uris:
-        source = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
-        relative = source.toUri().getPath()[len(root_text):]
-        parent, _, _ = f"{archive_dir.rstrip('/')}/{relative}".rpartition("/")
+    fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+    made, moved = set(), []
+    for path in paths:
+        target = f"{archive_dir.rstrip('/')}/{path}"
+        parent = target.rpartition("/")[0]
         if parent not in made:
             fs.mkdirs(jvm.org.apache.hadoop.fs.Path(parent))
             made.add(parent)
-        fs.rename(source, jvm.org.apache.hadoop.fs.Path(f"{archive_dir.rstrip('/')}/{relative}"))
+        if fs.rename(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{path}"), jvm.org.apache.hadoop.fs.Path(target)):
+            moved.append(path)
+    return moved
 
 
 def _committed(spark, folder: str) -> bool:
@@ -83,7 +82,7 @@ def unreadable_report(arrivals: DataFrame, prefix: str = WATCHED_PREFIX) -> Data
 
 def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoint: str,
                     prefix: str = WATCHED_PREFIX, archive_dir: str | None = None,
-                    watched_root: str | None = None, max_messages_per_file: int | None = None,
+                    drop_root: str | None = None, max_messages_per_file: int | None = None,
                     **trigger) -> StreamingQuery:
     """Publish every record of arriving files to the message log folder.
 
@@ -93,11 +92,12 @@ def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoi
     as a stream see each message exactly once. Unreadable files are reported
     alongside.
 
-    With ``archive_dir`` (for arrivals from a watched folder, which carry
-    ``source_uri``), the batch's files are then moved there, keeping their
-    path below ``watched_root``. Moving only after the log has committed means
-    a file leaves the watched folder only once its messages are durable; a
-    replay of that batch finds its log folder committed and writes nothing.
+    With ``archive_dir``, the batch's watched files are then moved from
+    ``drop_root`` to the archive, keeping their path (``file_path`` is relative
+    to the drop root), and recorded in ``<archive_dir>_moved``. Moving only after
+    the log has committed means a file leaves the drop folder only once its
+    messages are durable; a replay of that batch finds its log folder committed
+    and writes nothing, and a file already moved is skipped.
 
     ``max_messages_per_file`` caps the messages in each log file; a consumer
     taking one file per trigger then commits at most that many messages per
@@ -107,19 +107,21 @@ def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoi
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         target = f"{log_dir.rstrip('/')}/{BATCH}={batch_id}"
-        if _committed(spark, target):
-            return
         batch = spread(batch).persist()
         try:
-            messages = messages_of(batch, prefix).withColumn("published_at", F.col("arrived_at")).drop("arrived_at")
-            write_batch(unreadable_report(batch, prefix), report_dir, batch_id)
-            writer = messages.sortWithinPartitions("file_path", "record_index").write.mode("overwrite")
-            if max_messages_per_file:
-                writer = writer.option("maxRecordsPerFile", max_messages_per_file)
-            writer.parquet(target)
+            if not _committed(spark, target):
+                messages = (messages_of(batch, prefix).withColumn("published_at", F.col("arrived_at"))
+                            .drop("arrived_at"))
+                write_batch(unreadable_report(batch, prefix), report_dir, batch_id)
+                writer = messages.sortWithinPartitions("file_path", "record_index").write.mode("overwrite")
+                if max_messages_per_file:
+                    writer = writer.option("maxRecordsPerFile", max_messages_per_file)
+                writer.parquet(target)
             if archive_dir:
-                move_files([r[0] for r in batch.select("source_uri").distinct().collect()],
-                           watched_root, archive_dir, spark)
+                watched = files_under(batch, prefix).select("file_path").distinct()
+                moved = move_files([r[0] for r in watched.collect()], drop_root, archive_dir, spark)
+                write_batch(spark.createDataFrame([(p,) for p in moved], "file_path string"),
+                            f"{archive_dir.rstrip('/')}_moved", batch_id)
         finally:
             batch.unpersist()
 

@@ -47,13 +47,20 @@ class IngestPaths:
         return f"{self.work_dir}/log"
 
 
-def publish_folder(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None) -> None:
-    """Publish every file now in the watched folder and archive each after its batch is published."""
-    arrivals = watched_folder_stream(spark, paths.watched, max_files_per_trigger, path_prefix=paths.prefix)
+def publish_folder(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None,
+                   arrivals: DataFrame | None = None) -> None:
+    """Publish every file that has arrived and archive each once its batch is published.
+
+    Arrivals come from watching ``<drop>/<prefix>`` with Spark's file source,
+    or from ``arrivals``: a stream of (file_path, arrived_at, body) such as an
+    arrival log written as files land, which also covers names the file
+    source treats as hidden (leading ``_`` or ``.``).
+    """
+    if arrivals is None:
+        arrivals = watched_folder_stream(spark, paths.watched, max_files_per_trigger, path_prefix=paths.prefix)
     run_to_completion(start_publisher(arrivals, paths.log, f"{paths.work_dir}/unreadable",
                                       f"{paths.work_dir}/checkpoint_publish", paths.prefix,
-                                      archive_dir=f"{paths.archive}/{paths.prefix}",
-                                      watched_root=paths.watched))
+                                      archive_dir=paths.archive, drop_root=paths.drop_root))
 
 
 def consume_log(spark: SparkSession, paths: IngestPaths, spec: TableSpec) -> MessageConsumer:
@@ -66,8 +73,4 @@ def consume_log(spark: SparkSession, paths: IngestPaths, spec: TableSpec) -> Mes
 
 def archived_files(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Files moved to the archive, by their path below the drop folder (e.g. ``events/...``)."""
-    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-               .load(paths.archive).select("path"))
-    return listing.select(F.concat(F.lit(paths.prefix + "/"),
-                                   F.substring_index(F.col("path"), f"/archive/{paths.prefix}/", -1))
-                          .alias("file_path"))
+    return spark.read.schema("file_path string, batch_id long").parquet(f"{paths.archive}_moved").select("file_path")
