@@ -175,11 +175,40 @@ def time_to_deletion_stats(events: DataFrame) -> DataFrame:
             .select(F.col("created_org").alias("organization_name"),
                     ((epoch_micros(F.col("deleted_at")) - epoch_micros(F.col("created_at")))
                      / F.lit(float(HOUR_MICROS))).alias("hours")))
-    return life.groupBy("organization_name").agg(
-        F.count(F.lit(1)).alias("users"),
-        F.avg("hours").alias("mean_hours"),
-        F.max("hours").alias("max_hours"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY hours)").cast("double").alias("median_hours"))
+    stats = life.groupBy("organization_name").agg(
+        F.count(F.lit(1)).alias("users"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours"))
+    medians = value_at_rank(life, "organization_name", "hours", F.ceil(F.col("_n") / F.lit(2)))
+    return (stats.join(medians.withColumnRenamed("hours", "median_hours"),
+                       stats["organization_name"].eqNullSafe(medians["organization_name"]), "left")
+            .select(stats["organization_name"], "users", "mean_hours", "max_hours", "median_hours"))
+
+
+def value_at_rank(rows: DataFrame, group: str, value: str, rank) -> DataFrame:
+    """Exact value at a 1-based rank (an expression of ``_n``, the group size) within each group.
+
+    Distributed order statistics: rows are range-partitioned by (group,
+    value) and sorted, so a group holding a large share of the rows spans many
+    tasks; per-task counts give each task's offset within its group (a table
+    of tasks x groups), and only the row at the wanted rank is kept. No group
+    is gathered into a single task or buffer. Returns (group, value); NULL is a
+    group of its own.
+    """
+    ordered = (rows.select(group, value).where(F.col(value).isNotNull())
+               .repartitionByRange(F.col(group), F.col(value))
+               .sortWithinPartitions(F.col(group), F.col(value))
+               .withColumn("_part", F.spark_partition_id())
+               .withColumn("_id", F.monotonically_increasing_id()))
+    counts = ordered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
+    w = Window.partitionBy(group).orderBy("_part")
+    offsets = (counts.withColumn("_offset", F.sum("_c").over(w) - F.col("_c"))
+               .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
+               .withColumn("_target", rank)
+               .where((F.col("_target") > F.col("_offset")) & (F.col("_target") <= F.col("_offset") + F.col("_c")))
+               .select(F.col("_part").alias("_p"), F.col(group).alias("_g"),
+                       (F.col("_first") + F.col("_target") - F.col("_offset") - F.lit(1)).alias("_wanted")))
+    hit = ordered.join(offsets, (ordered["_part"] == offsets["_p"]) & ordered[group].eqNullSafe(offsets["_g"])
+                       & (ordered["_id"] == offsets["_wanted"]))
+    return hit.select(ordered[group].alias(group), ordered[value].alias(value))
 
 
 def top_orgs_by_unique_users(events: DataFrame, top: int = 5) -> DataFrame:
