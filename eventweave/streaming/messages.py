@@ -149,30 +149,43 @@ def daily_counts(rows: DataFrame) -> DataFrame:
 def sessions(rows: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame:
     """Activity sessions per id: a gap above ``gap_micros`` starts a new session.
 
-    A gap of exactly the limit continues the session. Built in two levels so a
-    user with a very long history is not one task's sort:
-
-    1. rows collapse to one per (id, timestamp) with a count, and sessions are
-       formed inside each (id, day) chunk - chunks of one user run in parallel;
-    2. the chunk sessions (far fewer than rows) are stitched per id: a chunk
-       session continues the previous one when the gap between them is within
-       the limit.
+    A gap of exactly the limit continues the session. Built so that no user's
+    history has to fit in one task:
+
+    1. rows collapse to one per (id, timestamp) with a count;
+    2. the points are range-partitioned by (id, timestamp), so a long history
+       becomes contiguous slices in several tasks, and gaps are measured inside
+       each slice;
+    3. a small table of slices (tasks x ids) settles the slice boundaries: it
+       carries the previous slice's last timestamp and the number of sessions
+       started before each slice;
+    4. every point gets its global session number, and sessions aggregate
+       with combinable minimum, maximum and sum.
     """
     points = (rows.where(F.col("id").isNotNull() & F.col("received_at").isNotNull())
-              .groupBy("id", "received_at").agg(F.count(F.lit(1)).alias("n"))
-              .withColumn("_chunk", timestamp_to_date(F.col("received_at"))))
+              .groupBy("id", "received_at").agg(F.count(F.lit(1)).alias("n")))
+    ordered = points.repartitionByRange("id", "received_at").withColumn("_part", F.spark_partition_id())
     t = epoch_micros(F.col("received_at"))
-    w1 = Window.partitionBy("id", "_chunk").orderBy("received_at")
-    local = (points.withColumn("_new", F.coalesce((t - F.lag(t).over(w1)) > F.lit(gap_micros), F.lit(True)).cast("int"))
-             .withColumn("_local", F.sum("_new").over(w1.rowsBetween(Window.unboundedPreceding, 0)))
-             .groupBy("id", "_chunk", "_local")
-             .agg(F.min("received_at").alias("s"), F.max("received_at").alias("e"), F.sum("n").alias("n")))
-    w2 = Window.partitionBy("id").orderBy("s")
-    gap = epoch_micros(F.col("s")) - epoch_micros(F.lag("e").over(w2))
-    stitched = (local.withColumn("_new", F.coalesce(gap > F.lit(gap_micros), F.lit(True)).cast("int"))
-                .withColumn("_session", F.sum("_new").over(w2.rowsBetween(Window.unboundedPreceding, 0))))
-    return (stitched.groupBy("id", "_session")
-            .agg(F.min("s").alias("session_start"), F.max("e").alias("session_end"),
+    w = Window.partitionBy("_part", "id").orderBy("received_at")
+    local = ordered.withColumn("_gap", t - F.lag(t).over(w))
+    limit = F.lit(gap_micros)
+    slices = (local.groupBy("_part", "id")
+              .agg(F.min("received_at").alias("_s0"), F.max("received_at").alias("_e0"),
+                   F.count(F.when(F.col("_gap") > limit, 1)).alias("_inner")))
+    by_id = Window.partitionBy("id").orderBy("_part")
+    prev_end = F.lag("_e0").over(by_id)
+    settled = (slices.withColumn("_first_new", F.coalesce(
+                   (epoch_micros(F.col("_s0")) - epoch_micros(prev_end)) > limit, F.lit(True)).cast("long"))
+               .withColumn("_c", F.col("_first_new") + F.col("_inner"))
+               .withColumn("_offset", F.sum("_c").over(by_id.rowsBetween(Window.unboundedPreceding, 0))
+                           - F.col("_c"))
+               .select(F.col("_part").alias("_p"), F.col("id").alias("_id"), "_first_new", "_offset"))
+    joined = local.join(settled, (local["_part"] == settled["_p"]) & (local["id"] == settled["_id"]))
+    flag = F.when(F.col("_gap").isNull(), F.col("_first_new")).otherwise((F.col("_gap") > limit).cast("long"))
+    numbered = joined.withColumn("_session", F.col("_offset") + F.sum(flag).over(
+        w.rowsBetween(Window.unboundedPreceding, 0)))
+    return (numbered.groupBy("id", "_session")
+            .agg(F.min("received_at").alias("session_start"), F.max("received_at").alias("session_end"),
                  F.sum("n").cast("long").alias("events"))
             .drop("_session"))
 
