@@ -23,7 +23,7 @@ otherwise falls back to shuffle joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
 from eventweave.functions.timestamps import timestamp_to_date
 
@@ -65,16 +65,26 @@ def events_by_usertype(base: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_events_by_date_by_usertype"))
 
 
+def _tag_with_group_size(base: DataFrame, key: str, measure: str, sizes: DataFrame) -> DataFrame:
+    """Each base tuple with the size of its (day, key) group, NULL equal to NULL in both.
+
+    The same result as ``count(*) OVER (PARTITION BY day, key)``, computed as
+    a partial-then-final aggregate joined back, so a group holding a large share
+    of the tuples never has to sit in one task's window buffer.
+    """
+    b, g = base.alias("b"), sizes.alias("g")
+    cond = (F.col(f"b.{DAY}").eqNullSafe(F.col(f"g.{DAY}")) & F.col(f"b.{key}").eqNullSafe(F.col(f"g.{key}")))
+    return b.join(g, cond, "left").select(*[F.col(f"b.{c}") for c in base.columns], F.col(f"g.{measure}"))
+
+
 def window_count_usertype(base: DataFrame) -> DataFrame:
     """Each base tuple tagged with the size of its (day, user type) group."""
-    w = Window.partitionBy(DAY, "user_type")
-    return base.withColumn("total_events_by_date_by_usertype", F.count(F.lit(1)).over(w))
+    return _tag_with_group_size(base, "user_type", "total_events_by_date_by_usertype", events_by_usertype(base))
 
 
 def window_count_org(base: DataFrame) -> DataFrame:
     """Each base tuple tagged with the size of its (day, organization) group."""
-    w = Window.partitionBy(DAY, "organization_name")
-    return base.withColumn("total_events_by_date_by_org", F.count(F.lit(1)).over(w))
+    return _tag_with_group_size(base, "organization_name", "total_events_by_date_by_org", events_by_org(base))
 
 
 def _same_day(left: str, right: str):
