@@ -237,7 +237,8 @@ def backfill_by_day(loader: Loader, files: DataFrame, spec: TableSpec,
     load reads only its own partition and the next day's (for rows at exactly
     the next midnight, which the closed window includes). Each committed day is
     recorded in a progress table; a rerun over the same store resumes from the
-    first day not yet committed. Returns the days loaded by this call.
+    first day not yet committed. The record is one marker file per day, written
+    after the day's upsert has committed. Returns the days loaded by this call.
     """
     key = spec.filter_key
     progress_table = f"{spec.table_name}_backfill_progress"
@@ -258,9 +259,7 @@ def backfill_by_day(loader: Loader, files: DataFrame, spec: TableSpec,
                  .orderBy("_day").collect())
     days = [r["_day"].isoformat() for r in day_stats]
     has_midnight = {r["_day"].isoformat() for r in day_stats if r["midnight"] > 0}
-    done = set()
-    if loader.store.exists(ns, progress_table):
-        done = {r[0] for r in loader.store.read(ns, progress_table).collect()}
+    done = loader.store.marks(ns, progress_table)
     loader.ensure_master(spec, initial_master)
     loaded = []
     for day in days:
@@ -273,6 +272,6 @@ def backfill_by_day(loader: Loader, files: DataFrame, spec: TableSpec,
         next_day = end.date().isoformat()
         touched = [day] + ([next_day] if next_day in has_midnight else [])
         loader.upsert_into_master(spec, loader.store.read(ns, spec.table_name), touched)
-        loader.store.append(loader.spark.createDataFrame([(day,)], "day string"), ns, progress_table)
+        loader.store.mark(ns, progress_table, day)
         loaded.append(day)
     return loaded

@@ -131,6 +131,14 @@ class TableStore:
         """Replace exactly the partitions present in ``df`` (see :func:`replace_partitions`)."""
         replace_partitions(df, self.location(namespace, table), partition_col, order_cols)
 
+    def mark(self, namespace: str, table: str, name: str) -> None:
+        """Record a named marker (an empty file) under a table, e.g. a committed step."""
+        self._fs(self.root).create(self._path(f"{self.location(namespace, table)}/{name}"), True).close()
+
+    def marks(self, namespace: str, table: str) -> set[str]:
+        """Names of the markers recorded under a table."""
+        return set(self._children(self.location(namespace, table)))
+
     def append(self, df: DataFrame, namespace: str, table: str, partition_col: str | None = None) -> None:
         """Append rows; the first append creates the table."""
         writer = df.write.mode("append")
