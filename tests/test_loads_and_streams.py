@@ -208,3 +208,31 @@ def test_small_transactions_commit_at_most_batch_size_messages(spark, mini_dir):
     assert sizes and max(sizes) <= 5
     published = spark.read.parquet(f"{work}/log")
     assert staged.count() + spark.read.parquet(f"{work}/out/quarantine").count() == published.count()
+
+
+def test_hourly_activity_drops_messages_beyond_the_allowed_lateness(spark, mini_dir):
+    import os
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    work = tempfile.mkdtemp(prefix="eventweave-hourly-")
+    spec = specs_from_frame(spark.read.parquet(f"{mini_dir}/table_specs.parquet"))["raw_events_stream"]
+    messages = spark.read.parquet(f"{mini_dir}/event_messages.parquet").orderBy("message_id").collect()
+    os.makedirs(f"{work}/log")
+    for part in range(3):
+        rows = [r.asDict() for r in messages if r.message_id % 3 == part]
+        target = f"{work}/log/p{part}.parquet"
+        pq.write_table(pa.Table.from_pylist(rows, schema=pa.schema([
+            ("message_id", pa.int64()), ("published_at", pa.timestamp("us")), ("source_file", pa.string()),
+            ("value", pa.string())])), target)
+        os.utime(target, (1_000_000 + part * 1000, 1_000_000 + part * 1000))
+    stream = message_log_stream(spark, f"{work}/log", max_files_per_trigger=1)
+    run_to_completion(stream_msgs.start_hourly_org_activity(stream, spec, f"{work}/out", f"{work}/checkpoint"))
+    schema = "window_start timestamp_ntz, window_end timestamp_ntz, organization_name string, events long"
+    got = {(r.window_start, r.organization_name): r.events
+           for r in stream_msgs.latest_per_key(spark, f"{work}/out", schema,
+                                               ["window_start", "window_end", "organization_name"]).collect()}
+    # The first file moves the watermark to 2025-03-02 09:00:01. Late rows are judged against the
+    # watermark of the batch before, so the 2025-03-01 message of the second file still counts
+    # while its repeat in the third file, more than a day behind, is dropped.
+    assert got == {(datetime(2025, 3, 3, 8), "Acme"): 2, (datetime(2025, 3, 3, 9), "Acme"): 1,
+                   (datetime(2025, 3, 1, 8), "Acme"): 1}
