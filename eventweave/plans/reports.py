@@ -211,14 +211,20 @@ def value_at_rank(rows: DataFrame, group: str, value: str, rank) -> DataFrame:
     return hit.select(ordered[group].alias(group), ordered[value].alias(value))
 
 
-def top_orgs_by_unique_users(events: DataFrame, top: int = 5) -> DataFrame:
+def top_orgs_by_unique_users(events: DataFrame, top: int = 5, buckets: int = 64) -> DataFrame:
     """Per day, the organizations with the most distinct users (top ``top``, ties by name)."""
     per_org = (events.where(F.col("received_at").isNotNull() & F.col("id").isNotNull()
                             & F.col("organization_name").isNotNull())
                .groupBy(timestamp_to_date(F.col("received_at")).alias("day"), "organization_name")
                .agg(F.count_distinct("id").alias("users")))
-    w = Window.partitionBy("day").orderBy(F.col("users").desc(), F.col("organization_name").asc())
-    ranked = per_org.withColumn("rank", F.row_number().over(w))
+    order = [F.col("users").desc(), F.col("organization_name").asc()]
+    # Exact top-k in two steps: the k best of each (day, bucket) are the only candidates for
+    # the k best of the day, so no day's organizations have to be ranked in a single task.
+    bucket = F.pmod(F.xxhash64("organization_name"), F.lit(buckets))
+    candidates = (per_org.withColumn("_bucket", bucket)
+                  .withColumn("_r", F.row_number().over(Window.partitionBy("day", "_bucket").orderBy(*order)))
+                  .where(F.col("_r") <= top).drop("_bucket", "_r"))
+    ranked = candidates.withColumn("rank", F.row_number().over(Window.partitionBy("day").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).select("day", F.col("rank").cast("int"),
                                                      "organization_name", "users")
 
