@@ -488,21 +488,20 @@ def stream_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.staging()
 
 
-def stream_micro_batch(spark: SparkSession, data_dir: str, batch_size: int = 5,
-                       idle_seconds: int = 15) -> DataFrame:
-    """Consume the message log in small committed batches.
+def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the message log in small committed batches, one log file per trigger.
 
     Each micro-batch is committed whole through an idempotent write, so a
     replayed batch is never written twice. The batch size is bounded at the
-    source: the publisher writes log files of at most ``batch_size`` messages
-    (``start_publisher(max_messages_per_file=...)``) and the consumer takes one
-    file per trigger (on a Kafka log, ``maxOffsetsPerTrigger``); running
-    continuously, a processing-time trigger of ``idle_seconds`` flushes a
-    partial batch. The staging table does not depend on either setting; here
-    the available log is consumed, one log file per batch, and the query stops.
+    source: the publisher writes log files of at most N messages
+    (``start_publisher(max_messages_per_file=N)``, five in the deployed setup)
+    and the consumer takes one file per trigger (on a Kafka log,
+    ``maxOffsetsPerTrigger``). Running continuously, a processing-time trigger
+    (``consumer.start(stream, checkpoint, processingTime="15 seconds")``)
+    flushes a partial batch after the idle time. The staging table does not
+    depend on either setting; here the available log is consumed and the query stops.
     """
     consumer, run = _consumer(spark, data_dir, "stream_micro_batch")
-    del batch_size, idle_seconds
     run_to_completion(consumer.start(_message_stream(spark, data_dir, max_files_per_trigger=1),
                                      f"{run}/checkpoint"))
     return consumer.staging()
