@@ -5,8 +5,10 @@ propagation: every id starts with its own id as label; each round an e-mail take
 the smallest label of its ids and each id the smallest label of its e-mails.
 Labels only decrease and converge to the smallest id of the component. Each
 round is two partial-then-final aggregates over the distinct (id, e-mail) pairs,
-so an e-mail shared by very many ids costs one combined minimum per task. The
-lineage is cut with a reliable checkpoint every round.
+so an e-mail shared by very many ids costs one combined minimum per task,
+followed by one pointer-jumping join (an id adopts its label's label), which
+makes long chains converge in a logarithmic number of rounds. The lineage is
+cut with a reliable checkpoint every round.
 """
 
 from __future__ import annotations
@@ -31,9 +33,16 @@ def identity_resolution(events: DataFrame, max_rounds: int = 100) -> DataFrame:
     for _ in range(max_rounds):
         email_label = (pairs.join(labels, on="id").groupBy("email").agg(F.min("label").alias("elabel")))
         proposed = (pairs.join(email_label, on="email").groupBy("id").agg(F.min("elabel").alias("new_label")))
-        updated = (labels.join(proposed, on="id", how="left")
+        stepped = (labels.join(proposed, on="id", how="left")
                    .select("id", F.least(F.col("label"), F.coalesce(F.col("new_label"), F.col("label")))
-                           .alias("label"), (F.col("new_label") < F.col("label")).alias("changed"))
+                           .alias("label"), F.coalesce(F.col("new_label") < F.col("label"), F.lit(False))
+                           .alias("changed")))
+        # Pointer jumping: an id takes its label's label when smaller, halving chain lengths.
+        parents = stepped.select(F.col("id").alias("_pid"), F.col("label").alias("_plabel"))
+        updated = (stepped.join(parents, stepped["label"] == parents["_pid"], "left")
+                   .select("id", F.least(F.col("label"), F.coalesce(F.col("_plabel"), F.col("label"))).alias("label"),
+                           (F.col("changed") | F.coalesce(F.col("_plabel") < F.col("label"), F.lit(False)))
+                           .alias("changed"))
                    .checkpoint())
         changed = updated.where(F.col("changed")).limit(1).count()
         labels = updated.select("id", "label")
