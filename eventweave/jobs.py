@@ -60,42 +60,52 @@ def fact_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fact rows ordered by day, earliest first, rows of unknown day last."""
     return model.fact_events(_events(spark, data_dir))
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (day, username, user type, organization) tuples: the base of every fact measure."""
     return _base(spark, data_dir)
 
 
 def events_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base activity tuples per day (tuples, not events)."""
     return model.events_by_date(_base(spark, data_dir))
 
 
 def unique_users_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct non-NULL usernames per day; the empty string counts as a name."""
     return model.unique_users_by_date(_base(spark, data_dir))
 
 
 def events_by_usertype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base activity tuples per day and user type, NULL a group of its own."""
     return model.events_by_usertype(_base(spark, data_dir))
 
 
 def events_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base activity tuples per day and organization, NULL a group of its own."""
     return model.events_by_org(_base(spark, data_dir))
 
 
 def window_count_usertype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each base tuple with the size of its (day, user type) group."""
     return model.window_count_usertype(_base(spark, data_dir))
 
 
 def window_count_org(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each base tuple with the size of its (day, organization) group."""
     return model.window_count_org(_base(spark, data_dir))
 
 
 def join_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each base tuple with its day's tuple count and distinct usernames (NULL day: NULL)."""
     return model.join_daily_totals(_base(spark, data_dir))
 
 
 def join_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each base tuple with its (day, organization) and (day, user type) counts, NULL matching NULL."""
     return model.join_null_safe(_base(spark, data_dir))
 
 
@@ -115,14 +125,17 @@ def day_filter(spark: SparkSession, data_dir: str, day: str = "2025-03-03",
 
 
 def day_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's load window [midnight, next midnight] and the history rows inside it."""
     return reports.day_bounds(_events(spark, data_dir))
 
 
 def timestamp_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct received_at with the calendar day the model groups it under."""
     return reports.timestamp_to_date_report(_events(spark, data_dir))
 
 
 def coalesce_label(spark: SparkSession, data_dir: str, label: str = "none") -> DataFrame:
+    """Distinct (organization, user type) pairs with missing values labelled for reports."""
     return reports.coalesce_label(_events(spark, data_dir), label)
 
 
@@ -135,22 +148,27 @@ def length_check(spark: SparkSession, data_dir: str) -> DataFrame:
 # -- reports -------------------------------------------------------------------
 
 def user_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest known state, including whether the user is deleted."""
     return reports.user_current_state(_events(spark, data_dir))
 
 
 def active_users_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users per organization of their latest state, the active ones and the active admins."""
     return reports.active_users_by_org(reports.user_current_state(_events(spark, data_dir)))
 
 
 def events_by_type_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rows and distinct users per day and event type."""
     return reports.events_by_type_and_day(_events(spark, data_dir))
 
 
 def org_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every history row with the key of the organization its name matches (or NULL)."""
     return reports.org_enrichment(_events(spark, data_dir), _orgs(spark, data_dir))
 
 
 def orphan_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized organization names used by events that no organization in the snapshot has."""
     return reports.orphan_org_names(_events(spark, data_dir), _orgs(spark, data_dir))
 
 
@@ -160,50 +178,62 @@ def org_renames(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of history rows identical in every column, with their size."""
     return reports.duplicate_record_report(_events(spark, data_dir))
 
 
 def shared_timestamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """received_at values shared by several users, which a timestamp-keyed upsert replaces together."""
     return reports.shared_timestamp_report(_events(spark, data_dir))
 
 
 def late_record_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows per lag between the file's date and the day the record was received."""
     return reports.late_record_report(_events(spark, data_dir))
 
 
 def user_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users whose name, type or plan changed over their history."""
     return reports.user_attribute_changes(_events(spark, data_dir))
 
 
 def deletion_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by creation week with deletions within 7 days, 30 days and ever."""
     return reports.deletion_cohorts(_events(spark, data_dir))
 
 
 def time_to_deletion_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organization at creation: deleted users and their mean, maximum and lower-median lifetime in hours."""
     return reports.time_to_deletion_stats(_events(spark, data_dir))
 
 
 def top_orgs_by_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, the five organizations with the most distinct users."""
     return reports.top_orgs_by_unique_users(_events(spark, data_dir))
 
 
 def plan_mix_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users and event rows per day and plan."""
     return reports.plan_mix_by_day(_events(spark, data_dir))
 
 
 def approx_unique_users_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of the distinct usernames per day, for very large histories."""
     return reports.approx_unique_users_by_date(_events(spark, data_dir))
 
 
 def approx_user_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per organization: users and approximate median and 90th percentile of events per user."""
     return reports.approx_user_activity_quantiles(_events(spark, data_dir))
 
 
 def heavy_hitter_orgs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Organizations holding at least five percent of all history rows, with their row counts."""
     return reports.heavy_hitter_orgs(_events(spark, data_dir))
 
 
 def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User ids linked transitively by shared e-mail addresses: group (smallest id) and size."""
     shared_dir(spark)
     return identity.identity_resolution(_events(spark, data_dir))
 
@@ -283,6 +313,7 @@ def anti_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history plus every record of the event files as a bag union, duplicates kept."""
     loader, _ = _loader(spark, data_dir, "union_all")
     return upsert_ops.union_all(_events(spark, data_dir), _delta_rows(spark, data_dir, loader))
 
