@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from eventweave.llm.decontamination import benchmark_leaks
 from eventweave.llm.exact_dedup import exact_duplicates
 from eventweave.llm.language_id import learn_languages, predict_language
+from eventweave.llm.near_dedup import near_duplicates
 from eventweave.llm.packing import pack_documents
 from eventweave.llm.samples import in_fold
 from eventweave.llm.sharding import shard_by_bytes
@@ -64,3 +66,13 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into sequences of 4096 tokens."""
     return pack_documents(read_table(spark, data_dir, "documents"), _tokenizer_file("word_bpe_49k.json"))
+
+
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classes of documents whose word shingles agree by 0.8 or more."""
+    return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of the documents that repeat a benchmark item."""
+    return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
