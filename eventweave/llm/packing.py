@@ -49,7 +49,7 @@ class WordTokenizer:
         words = text.split()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        if new := list(set(words) - self.known.keys()):
+        if new := [w for w in set(words) if w not in self.known]:
             for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
                 self.known[word] = np.array(coded.ids, "<u4").tobytes()
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")

@@ -11,9 +11,11 @@ from eventweave.llm.exact_dedup import exact_duplicates
 from eventweave.llm.language_id import learn_languages, predict_language
 from eventweave.llm.near_dedup import near_duplicates
 from eventweave.llm.packing import pack_documents
+from eventweave.llm.paragraph_dedup import repeated_passages
 from eventweave.llm.samples import in_fold
 from eventweave.llm.sharding import shard_by_bytes
 from eventweave.llm.subword_lm import score_texts
+from eventweave.llm.suffix_dedup import remove_repeated_strings
 from eventweave.llm.toxicity import learn_toxicity, toxicity_score
 from eventweave.sources.tables import read_table
 
@@ -76,3 +78,13 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of the documents that repeat a benchmark item."""
     return benchmark_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def paragraph_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that repeat within or between documents."""
+    return repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def suffix_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    return remove_repeated_strings(read_table(spark, data_dir, "documents"))
