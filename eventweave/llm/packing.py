@@ -13,6 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.
                    ("open_in", pa.int64())])
 PIECE_SQL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
              "`offset` long, open_in long")
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 1_000_000
 ROUND_SHIFT, TASK_SHIFT = 56, 32
 
 
@@ -50,8 +51,8 @@ class WordTokenizer:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         if new := [w for w in set(words) if w not in self.known]:
-            for word, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self.known[word] = np.array(coded.ids, "<u4").tobytes()
+            for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                self.known[word] = pack(f"<{len(coded.ids)}I", *coded.ids)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
 
