@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, functions as F, types as T
 
 JSON_WHITESPACE = " \t\r\n"
+_END_MARK = "end-of-body-5f0c2d7e"
 
 
 def _trimmed(text: Column) -> Column:
@@ -22,17 +23,13 @@ def _trimmed(text: Column) -> Column:
 def parse_json(text: Column) -> Column:
     """Parse JSON text to a VARIANT; NULL when the text is not one valid JSON value.
 
-    ``try_parse_json`` stops after the first complete value, so text after it
-    (``{"a": 1} junk``) is rejected here by checking that the value's closing
-    character ends the text.
+    The parser stops after the first complete value. The text is therefore parsed as the first element
+    of an array whose second element is a mark: when anything else follows the value (another record on
+    the next line, a second array, stray text), the mark is not there and the whole text is refused.
     """
-    trimmed = _trimmed(text)
-    first, last = F.left(trimmed, F.lit(1)), F.right(trimmed, F.lit(1))
-    complete = (F.when(first == "{", last == "}")
-                .when(first == "[", last == "]")
-                .when(first == '"', last == '"')
-                .otherwise(~trimmed.rlike(r"\s")))
-    return F.when(complete, F.try_parse_json(text))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    complete = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
+    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_object(parsed: Column) -> Column:

@@ -146,8 +146,8 @@ def fact_rows(base: DataFrame) -> DataFrame:
 
 
 def sort_by_date(facts: DataFrame) -> DataFrame:
-    """Order by day ascending with NULL days last; ties in any order."""
-    return facts.orderBy(F.col(DAY).asc_nulls_last())
+    """Order by day ascending with NULL days last; further keys let a large day spread over several tasks."""
+    return facts.orderBy(F.col(DAY).asc_nulls_last(), "organization_name", "user_type")
 
 
 def fact_events(events: DataFrame) -> DataFrame:

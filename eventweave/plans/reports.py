@@ -186,29 +186,21 @@ def time_to_deletion_stats(events: DataFrame) -> DataFrame:
 def value_at_rank(rows: DataFrame, group: str, value: str, rank) -> DataFrame:
     """Exact value at a 1-based rank (an expression of ``_n``, the group size) within each group.
 
-    Distributed order statistics: rows are range-partitioned by (group,
-    value) and sorted, so a group holding a large share of the rows spans many
-    tasks; per-task counts give each task's offset within its group (a table
-    of tasks x groups), and only the row at the wanted rank is kept. No group
-    is gathered into a single task or buffer. Returns (group, value); NULL is a
-    group of its own.
+    Distributed order statistics: values are first counted by whole numbers, which
+    tells in which unit range of a group the wanted rank lies; only the rows of that
+    range are then ranked. Returns (group, value); NULL is a group of its own.
     """
-    ordered = (rows.select(group, value).where(F.col(value).isNotNull())
-               .repartitionByRange(F.col(group), F.col(value))
-               .sortWithinPartitions(F.col(group), F.col(value))
-               .withColumn("_part", F.spark_partition_id())
-               .withColumn("_id", F.monotonically_increasing_id()))
-    counts = ordered.groupBy("_part", group).agg(F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_first"))
-    w = Window.partitionBy(group).orderBy("_part")
-    offsets = (counts.withColumn("_offset", F.sum("_c").over(w) - F.col("_c"))
-               .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
-               .withColumn("_target", rank)
-               .where((F.col("_target") > F.col("_offset")) & (F.col("_target") <= F.col("_offset") + F.col("_c")))
-               .select(F.col("_part").alias("_p"), F.col(group).alias("_g"),
-                       (F.col("_first") + F.col("_target") - F.col("_offset") - F.lit(1)).alias("_wanted")))
-    hit = ordered.join(offsets, (ordered["_part"] == offsets["_p"]) & ordered[group].eqNullSafe(offsets["_g"])
-                       & (ordered["_id"] == offsets["_wanted"]))
-    return hit.select(ordered[group].alias(group), ordered[value].alias(value))
+    units = rows.select(group, value, F.floor(value).alias("_unit")).where(F.col(value).isNotNull())
+    w = Window.partitionBy(group).orderBy("_unit")
+    target = (units.groupBy(group, "_unit").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_offset", F.sum("_c").over(w) - F.col("_c"))
+              .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
+              .withColumn("_wanted", rank - F.col("_offset"))
+              .where((F.col("_wanted") > 0) & (F.col("_wanted") <= F.col("_c")))
+              .select(F.col(group).alias("_g"), F.col("_unit").alias("_u"), "_wanted"))
+    near = units.join(target, units[group].eqNullSafe(target["_g"]) & (units["_unit"] == target["_u"]))
+    return (near.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(value)))
+            .where(F.col("_r") == F.col("_wanted")).select(group, value))
 
 
 def top_orgs_by_unique_users(events: DataFrame, top: int = 5, buckets: int = 64) -> DataFrame:
@@ -323,11 +315,8 @@ def org_renames(orgs: DataFrame) -> DataFrame:
     counts as a rename.
     """
     named = orgs.where(F.col("organization_key").isNotNull() & F.col("organization_name").isNotNull())
-    per_file = named.groupBy("organization_key", "source_file").agg(
-        F.min("organization_name").alias("file_name"),
-        F.collect_set("organization_name").alias("file_names"))
-    return (per_file.groupBy("organization_key")
-            .agg(F.size(F.array_distinct(F.flatten(F.collect_list("file_names")))).cast("long").alias("names"),
-                 F.min_by("file_name", "source_file").alias("first_name"),
-                 F.max_by("file_name", "source_file").alias("latest_name"))
-            .where(F.col("names") > 1))
+    names = named.groupBy("organization_key").agg(F.count_distinct("organization_name").alias("names"))
+    ends = (named.groupBy("organization_key", "source_file").agg(F.min("organization_name").alias("file_name"))
+            .groupBy("organization_key").agg(F.min_by("file_name", "source_file").alias("first_name"),
+                                             F.max_by("file_name", "source_file").alias("latest_name")))
+    return names.where(F.col("names") > 1).join(ends, "organization_key")

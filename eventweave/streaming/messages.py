@@ -11,7 +11,7 @@ into tables that a replayed micro-batch leaves unchanged:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F, types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from eventweave.functions.timestamps import (day_window, epoch_micros, ntz_literal, parse_timestamp_text,
@@ -153,18 +153,15 @@ def sessions(rows: DataFrame, gap_micros: int = SESSION_GAP_MICROS) -> DataFrame
     history has to fit in one task:
 
     1. rows collapse to one per (id, timestamp) with a count;
-    2. the points are range-partitioned by (id, timestamp), so a long history
-       becomes contiguous slices in several tasks, and gaps are measured inside
-       each slice;
-    3. a small table of slices (tasks x ids) settles the slice boundaries: it
-       carries the previous slice's last timestamp and the number of sessions
-       started before each slice;
+    2. each history is cut into calendar days, and gaps are measured inside a day;
+    3. a small table of (id, day) settles the boundaries: it carries the previous
+       day's last timestamp and the number of sessions started before each day;
     4. every point gets its global session number, and sessions aggregate
        with combinable minimum, maximum and sum.
     """
     points = (rows.where(F.col("id").isNotNull() & F.col("received_at").isNotNull())
               .groupBy("id", "received_at").agg(F.count(F.lit(1)).alias("n")))
-    ordered = points.repartitionByRange("id", "received_at").withColumn("_part", F.spark_partition_id())
+    ordered = points.withColumn("_part", F.datediff(F.col("received_at").cast("date"), F.lit("1970-01-01").cast("date")))
     t = epoch_micros(F.col("received_at"))
     w = Window.partitionBy("_part", "id").orderBy("received_at")
     local = ordered.withColumn("_gap", t - F.lag(t).over(w))
@@ -243,6 +240,11 @@ def first_messages(spark: SparkSession, path: str) -> DataFrame:
     return rows.groupBy("value").agg(F.min("message_id").alias("message_id")).select("message_id", "value")
 
 
+def _zoneless(instant: str) -> Column:
+    """The UTC clock time of an instant, whatever the session's time zone."""
+    return F.expr(f"timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, unix_seconds({instant}))")
+
+
 def start_hourly_org_activity(messages: DataFrame, spec: TableSpec, out_path: str, checkpoint: str,
                               lateness: str = "1 day", **trigger) -> StreamingQuery:
     """Events per organization and hour of received_at, dropping messages later than ``lateness``.
@@ -255,12 +257,11 @@ def start_hourly_org_activity(messages: DataFrame, spec: TableSpec, out_path: st
     """
     loaded = loadable_messages(message_checks(messages, spec), spec, ["message_id"])
     timed = (loaded.where(F.col("received_at").isNotNull())
-             .withColumn("event_time", F.col("received_at").cast("timestamp"))
+             .withColumn("event_time", F.timestamp_micros(epoch_micros(F.col("received_at"))))
              .withWatermark("event_time", lateness))
     counts = (timed.groupBy(F.window("event_time", "1 hour").alias("w"), "organization_name")
               .agg(F.count(F.lit(1)).alias("events"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                      F.col("w.end").cast("timestamp_ntz").alias("window_end"),
+              .select(_zoneless("w.start").alias("window_start"), _zoneless("w.end").alias("window_end"),
                       "organization_name", "events"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
