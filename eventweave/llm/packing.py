@@ -119,6 +119,7 @@ def _pack_texts(path: str, end_id: int, capacity: int, limit: int) -> Callable:
             if rows:
                 yield _batch(rows)
                 rows = []
+        tokenizer.known.clear()  # the worker process goes on to other tasks
         yield from _finish(space, rows, task)
     return run
 
