@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
-from eventweave.llm.rolling import SPACES
+from eventweave.llm.rolling import SPACES, slices
 from eventweave.llm.working import WorkTables
 
 RECORDS = pa.schema([("content", pa.binary()), ("text_sha256", pa.string()), ("keep_id", pa.int64()),
@@ -80,21 +80,16 @@ def _table(records: Iterator[list[tuple]], capacity: int, settle: bool) -> Itera
         yield from _emit([(c, None, *e) for c, e in table.items()])
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Few rows at a time, so that few texts exist as Python objects besides those in the table."""
-    return (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows))
-
-
 def _combine(capacity: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ([(squeeze(t), i, 1) for i, t in zip(b["id"].to_pylist(), b["text"].to_pylist())] for b in _slices(batches))
+        rows = ([(squeeze(t), i, 1) for i, t in zip(b["id"].to_pylist(), b["text"].to_pylist())] for b in slices(batches))
         return _table(rows, capacity, settle=False)
     return run
 
 
 def _bucket(capacity: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (list(zip(*(b[c].to_pylist() for c in ("content", "keep_id", "group_size")))) for b in _slices(batches))
+        rows = (list(zip(*(b[c].to_pylist() for c in ("content", "keep_id", "group_size")))) for b in slices(batches))
         return _table(rows, capacity, settle=True)
     return run
 

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from eventweave.llm.rolling import Buffer, chunks, mix, shingles, uniform
+from eventweave.llm.rolling import Buffer, chunks, mix, shingles, slices, uniform
 from eventweave.llm.similar import similar_classes
 from eventweave.llm.working import WorkTables
 
@@ -90,7 +90,7 @@ def _encoded(column: pa.Array) -> list[bytes]:
 
 def _sketch(words: int, registers: int, rows: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, ids = _encoded(batch["text"]), batch["doc_id"]
             for first, last in chunks(texts):
                 part = texts[first:last]
@@ -105,7 +105,7 @@ def _sketch(words: int, registers: int, rows: int) -> Callable:
 def _elements(words: int) -> Callable:
     """Bags as sets: the n-th occurrence of a shingle is an element of its own."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts = _encoded(batch["text"])
             for first, last in chunks(texts):
                 owner, shingle, weight = bags(texts[first:last], words)

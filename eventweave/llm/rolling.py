@@ -12,9 +12,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 BASE = 0x9E3779B97F4A7C15 | 1
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 19
 SPACES = b" \t\n\v\f\r"
 
 _random = np.random.RandomState(20_011)
@@ -51,6 +52,11 @@ def uniform(values: np.ndarray) -> np.ndarray:
     return ((values >> np.uint64(11)).astype(np.float64) + 1.0) / 2.0**53
 
 
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Few rows at a time, so that few texts exist as Python objects at once."""
+    return (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows))
+
+
 def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of texts that together hold about ``limit`` bytes; a longer text comes alone."""
     first, held = 0, 0
