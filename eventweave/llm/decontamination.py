@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from eventweave.llm.rolling import IS_SPACE, chunks, mix
+from eventweave.llm.workers import frugal
 
 WALK_STEPS, SAMPLED, WALKS, WORD_STRIDE = 48, 16, 3, 4
 MIN_ITEM_CHARS = 48
@@ -140,6 +141,7 @@ class BenchmarkIndex:
 
 
 def _find(items: list[tuple[int, str]], max_edits: float) -> Callable:
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = BenchmarkIndex(items, max_edits)
         for batch in batches:

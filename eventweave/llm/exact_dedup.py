@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F, types as T
 
 from eventweave.llm.rolling import SPACES, slices
+from eventweave.llm.workers import frugal
 from eventweave.llm.working import WorkTables
 
 RECORDS = pa.schema([("content", pa.binary()), ("text_sha256", pa.string()), ("keep_id", pa.int64()),
@@ -81,6 +82,7 @@ def _table(records: Iterator[list[tuple]], capacity: int, settle: bool) -> Itera
 
 
 def _combine(capacity: int) -> Callable:
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = ([(squeeze(t), i, 1) for i, t in zip(b["id"].to_pylist(), b["text"].to_pylist())] for b in slices(batches))
         return _table(rows, capacity, settle=False)
@@ -88,6 +90,7 @@ def _combine(capacity: int) -> Callable:
 
 
 def _bucket(capacity: int) -> Callable:
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (list(zip(*(b[c].to_pylist() for c in ("content", "keep_id", "group_size")))) for b in slices(batches))
         return _table(rows, capacity, settle=True)
@@ -124,6 +127,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     members = docs.select(F.col(id_col).cast("long").alias("doc_id"),
                           squeezed_sha256(F.col(text_col).cast("string")).alias("text_sha256"))
+    members = WorkTables(docs.sparkSession, "exact-dedup").keep(members, "digests")
     groups = text_groups(docs, id_col, text_col)
     return members.join(groups, "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")

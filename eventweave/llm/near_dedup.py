@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from eventweave.llm.rolling import Buffer, chunks, mix, shingles, slices, uniform
 from eventweave.llm.similar import similar_classes
+from eventweave.llm.workers import frugal
 from eventweave.llm.working import WorkTables
 
 _SHINGLE_BITS = np.uint64(40)
@@ -89,6 +90,7 @@ def _encoded(column: pa.Array) -> list[bytes]:
 
 
 def _sketch(words: int, registers: int, rows: int) -> Callable:
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts, ids = _encoded(batch["text"]), batch["doc_id"]
@@ -104,6 +106,7 @@ def _sketch(words: int, registers: int, rows: int) -> Callable:
 
 def _elements(words: int) -> Callable:
     """Bags as sets: the n-th occurrence of a shingle is an element of its own."""
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = _encoded(batch["text"])

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
+from eventweave.llm.workers import frugal
 from eventweave.llm.working import WorkTables
 
 PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
@@ -105,6 +106,7 @@ def _finish(space: OpenSequences, rows: list[list], task: int) -> Iterator[pa.Re
 
 
 def _pack_texts(path: str, end_id: int, capacity: int, limit: int) -> Callable:
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         tokenizer, end = _tokenizer(path), np.array([end_id], "<u4")
@@ -126,6 +128,7 @@ def _pack_texts(path: str, end_id: int, capacity: int, limit: int) -> Callable:
 
 def _pack_leftovers(turn: int, capacity: int, limit: int) -> Callable:
     """Packs single pieces anew, largest first. The rows of a task are those of several earlier tasks."""
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         space, rows = OpenSequences(limit, capacity, (turn << ROUND_SHIFT) + (task << TASK_SHIFT)), []

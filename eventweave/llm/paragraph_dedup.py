@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from eventweave.llm.near_dedup import band_keys
 from eventweave.llm.rolling import Buffer, chunks, mix, powers
 from eventweave.llm.similar import similar_classes
+from eventweave.llm.workers import frugal
 from eventweave.llm.working import WorkTables
 
 CUT_REACH = 7
@@ -68,6 +69,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Parag
             yield np.asarray(batch["doc_id"][first:last]), Paragraphs(texts[first:last])
 
 
+@frugal
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for ids, cut in _read(batches):
         n = len(cut.first)
@@ -91,6 +93,7 @@ def _unseen(cut: Paragraphs, seen: set[int]) -> np.ndarray:
 
 
 def _keys(bands: int, rows: int) -> Callable:
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for _, cut in _read(batches):

@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from eventweave.llm.workers import frugal
 from eventweave.llm.working import WorkTables
 
 TILE_ELEMENTS = 2_000_000
@@ -21,6 +22,7 @@ _PAIR = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 MAX_ROUNDS = 60
 
 
+@frugal
 def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by key and node: an edge from each node to the first node of its key."""
     key = leader = None
@@ -119,6 +121,7 @@ def _compare(threshold: float) -> Callable:
         return pa.record_batch([pa.array([nodes[a] for a, _ in found], pa.int64()),
                                 pa.array([nodes[b] for _, b in found], pa.int64())], schema=_PAIR)
 
+    @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile, nodes, sets = None, [], []
         for batch in batches:

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from eventweave.session import new_run_dir
 
 
+#: Texts differ much in length, so batches for Python are bounded by their size rather than their rows.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
 class WorkTables:
     """Tables that one run writes and reads again, so that a lost executor costs no earlier step.
 
@@ -21,7 +26,12 @@ class WorkTables:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(_BATCH_SETTING)
+        self.spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+        try:
+            df.write.parquet(path)
+        finally:
+            self.spark.conf.set(_BATCH_SETTING, before)
         self._written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
