@@ -50,10 +50,11 @@ def components(edges: DataFrame, work: WorkTables, name: str) -> DataFrame:
     """``node`` and ``root``, the smallest node it is linked with, for every node of the edges.
 
     Each round a node takes the smallest label among its neighbours, then its label's label, so that long
-    chains need few rounds. Every round is a written table.
+    chains need few rounds. Every round is a written table. The edges are computed only once: a second
+    run of the same plan may link the same nodes in another way.
     """
-    both = work.keep(edges.select("a", "b").unionAll(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))),
-                     f"{name}-edges")
+    back = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    both = work.keep(edges.select(F.inline(F.array(F.struct("a", "b"), back))), f"{name}-edges")
     labels = work.keep(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("b"))
                        .select("node", F.least("node", "b").alias("root")), f"{name}-0")
     for turn in range(1, MAX_ROUNDS):
@@ -154,5 +155,5 @@ def similar_classes(keyed: DataFrame, elements_of: Callable[[DataFrame], DataFra
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.greatest(F.col("blocks") - 1, F.lit(0)))))
              .select(F.xxhash64("root", F.least("own", F.col("other").cast("long")),
                                 F.greatest("own", F.col("other").cast("long"))).alias("tile"), "node", "elements"))
-    links = tiled.repartition("tile").sortWithinPartitions("tile").mapInArrow(_compare(threshold), "a long, b long")
+    links = tiled.repartition("tile").sortWithinPartitions("tile", "node").mapInArrow(_compare(threshold), "a long, b long")
     return components(links, work, "classes").withColumnRenamed("root", "class")

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -20,10 +21,11 @@ from eventweave.llm.near_dedup import bag_signatures, near_duplicates
 from eventweave.llm.packing import WordTokenizer, pack_documents
 from eventweave.llm.paragraph_dedup import repeated_passages
 from eventweave.llm.sharding import shard_by_bytes
-from eventweave.llm.similar import similar_links
+from eventweave.llm.similar import components, similar_links
 from eventweave.llm.subword_lm import lattice_log_probability, score_texts
 from eventweave.llm.suffix_dedup import remove_repeated_strings
 from eventweave.llm.toxicity import learn_toxicity, toxic_words, toxicity_score
+from eventweave.llm.working import WorkTables
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -138,6 +140,17 @@ def test_links_join_what_brute_force_joins():
     assert classes(similar_links(sets, 0.8)) == classes(similar)
 
 
+def test_components_of_edges_that_change_when_computed_again(spark):
+    def star(batches):
+        for batch in batches:
+            center = np.random.default_rng().integers(1000)
+            yield pa.record_batch([pa.array(np.full(1000, center)), pa.array(np.arange(1000))], names=["a", "b"])
+
+    edges = spark.range(0, 1, 1, 1).mapInArrow(star, "a long, b long")
+    found = components(edges, WorkTables(spark, "components"), "star").groupBy("root").count().collect()
+    assert [tuple(r) for r in found] == [(0, 1000)]
+
+
 def test_near_duplicates(documents, odd_texts):
     texts = [prose(i, 200) for i in range(10)]
     copies = [" ".join([*t.split()[:190], "changed", *t.split()[191:]]) for t in texts[:5]]
