@@ -1,83 +1,94 @@
-"""JSON bodies and messages: parsing, splitting into records, field binding, encoding.
+"""JSON bodies and messages: reading, splitting into records, field binding, encoding.
 
-Parsing is done on the JVM with ``try_parse_json`` (the VARIANT type), so a
-body is parsed once, vectorized, without Python. A body is readable when it is
-valid JSON and is either one object or an array whose elements are all objects.
+Field texts must be exactly those of the file: ``1.50`` stays ``1.50`` and the
+keys of a nested object keep their order. Spark's own JSON functions render
+such values anew, so texts are read in Arrow batches by one reader, which every
+load, count, quarantine and publisher shares. A text is valid when all of it is
+one JSON value, whatever its size; of a repeated key the last value counts.
 """
 
 from __future__ import annotations
 
 import json
+from json.encoder import encode_basestring, encode_basestring_ascii
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, functions as F, types as T
 
-JSON_WHITESPACE = " \t\r\n"
-_END_MARK = "end-of-body-5f0c2d7e"
+OBJECT, RECORDS, OTHER = "object", "records", "other"
+_READ_TYPE = "struct<kind string, records array<struct<missing int, texts array<string>>>>"
+_ARROW_TYPE = pa.struct([("kind", pa.string()), ("records", pa.list_(
+    pa.struct([("missing", pa.int32()), ("texts", pa.list_(pa.string()))])))])
 
 
-def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(JSON_WHITESPACE))
+class _Number(str):
+    """A number as it was written."""
 
 
-def parse_json(text: Column) -> Column:
-    """Parse JSON text to a VARIANT; NULL when the text is not one valid JSON value.
-
-    The parser stops after the first complete value. The text is therefore parsed as the first element
-    of an array whose second element is a mark: when anything else follows the value (another record on
-    the next line, a second array, stray text), the mark is not there and the whole text is refused.
-    """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    complete = F.try_variant_get(wrapped, "$[1]", "string") == _END_MARK
-    return F.when(complete, F.try_variant_get(wrapped, "$[0]", "variant"))
-
-
-def is_object(parsed: Column) -> Column:
-    """True when a parsed VARIANT is a JSON object; false for other values and NULL."""
-    return F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
 
 
-def is_object_text(text: Column, parsed: Column) -> Column:
-    """Cheap object test for text already parsed by :func:`parse_json`: valid and starting with '{'."""
-    return F.coalesce(parsed.isNotNull() & (F.left(_trimmed(text), F.lit(1)) == "{"), F.lit(False))
+def _load(text: str | None) -> tuple[str | None, list[dict] | None]:
+    """Kind of a JSON text (None when it is not valid) and its records (None when it holds none)."""
+    try:
+        value = json.loads(text, parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+    except (TypeError, ValueError, RecursionError):
+        return None, None
+    if isinstance(value, dict):
+        return OBJECT, [value]
+    if isinstance(value, list) and all(isinstance(element, dict) for element in value):
+        return RECORDS, value
+    return OTHER, None
 
 
-def body_records(parsed: Column) -> Column:
-    """Records of a parsed file body as ``array<variant>``.
-
-    An object is one record, an array of objects its elements, ``[]`` no
-    record; any other body (invalid, scalar, array holding a non-object) gives NULL.
-    """
-    elements = F.try_variant_get(parsed, "$", "array<variant>")
-    all_objects = F.forall(elements, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    return (F.when(is_object(parsed), F.array(parsed))
-            .when(elements.isNotNull() & all_objects, elements))
+def _render(value, comma: str, colon: str, quote) -> str:
+    if isinstance(value, _Number):
+        return value
+    if isinstance(value, str):
+        return quote(value)
+    if isinstance(value, dict):
+        return "{" + comma.join(quote(k) + colon + _render(v, comma, colon, quote) for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + comma.join(_render(v, comma, colon, quote) for v in value) + "]"
+    return {None: "null", True: "true", False: "false"}[value]
 
 
-def _path(key: str) -> str:
-    if "'" in key or "\\" in key:
-        raise ValueError(f"unsupported key name: {key!r}")
-    return f"$['{key}']"
+def _field_text(value) -> str | None:
+    if value is None:
+        return None
+    text = value if isinstance(value, str) else _render(value, ",", ":", encode_basestring)
+    # Half a surrogate pair can be written in JSON but not stored as UTF-8; it becomes '?'.
+    return text if text.isascii() else text.encode("utf-8", "replace").decode("utf-8")
 
 
-def field_text(record: Column, key: str) -> Column:
-    """A record's value for ``key`` as text, bound by exact key name.
+def read_json(text: Column, keys: list[str]) -> Column:
+    """Read JSON text to ``struct<kind, records>``.
 
-    A missing key or JSON null gives NULL; strings are kept exactly; any other
-    value gives its JSON text.
+    ``kind`` is 'object', 'records' (an array whose elements are all objects, or
+    ``[]``), 'other' (any other valid JSON) or NULL (not valid JSON: cut off,
+    followed by anything else, empty or NULL). ``records`` is NULL for the last
+    two. Each record has ``texts``, its values for ``keys`` by position, and
+    ``missing``, the number of keys it lacks. Keys match exactly. A missing key
+    or JSON null gives NULL, strings are kept, other values give their JSON text.
     """
-    return F.try_variant_get(record, _path(key), "string")
+    @F.arrow_udf(_READ_TYPE)
+    def read(texts: pa.Array) -> pa.Array:
+        out = []
+        for item in texts:
+            kind, records = _load(item.as_py())
+            out.append({"kind": kind, "records": None if records is None else [
+                {"missing": sum(k not in r for k in keys), "texts": [_field_text(r.get(k)) for k in keys]}
+                for r in records]})
+        return pa.array(out, _ARROW_TYPE)
 
+    return read(text)
 
-def has_key(record: Column, key: str) -> Column:
-    """True when the record has the key (even with a null value)."""
-    return F.try_variant_get(record, _path(key), "variant").isNotNull()
 
-
-def missing_keys(record: Column, keys: list[str]) -> Column:
-    """Array of the listed keys the record lacks, in list order."""
-    return F.filter(F.array(*[F.when(~has_key(record, k), F.lit(k)) for k in keys]),
-                    lambda k: k.isNotNull())
+def field_columns(record: Column, keys: list[str]) -> list[Column]:
+    """The texts of a record read by :func:`read_json` as one column per key."""
+    return [record["texts"][i].alias(key) for i, key in enumerate(keys)]
 
 
 @F.pandas_udf(T.StringType())
@@ -111,25 +122,15 @@ def encode_record(schema: T.StructType, columns: list[str]) -> Column:
     return _encode_struct(F.struct(*fields))
 
 
-@F.pandas_udf(T.ArrayType(T.StringType()))
-def reencode_records(bodies: pd.Series) -> pd.Series:
+@F.arrow_udf(T.ArrayType(T.StringType()))
+def reencode_records(bodies: pa.Array) -> pa.Array:
     """Split file bodies into one-line JSON messages, one per record.
 
-    Keys keep the file's order, extra keys and nulls are kept, strings are
-    unchanged. A body that is not an object or an array of objects gives NULL.
-    Numbers go through Python's float, as a JSON consumer reading them would.
+    Keys keep the file's order, extra keys and nulls are kept, strings and
+    numbers are unchanged. A body without records gives NULL.
     """
     out = []
     for body in bodies:
-        try:
-            value = json.loads(body)
-        except (TypeError, ValueError):
-            out.append(None)
-            continue
-        if isinstance(value, dict):
-            out.append([json.dumps(value)])
-        elif isinstance(value, list) and all(isinstance(e, dict) for e in value):
-            out.append([json.dumps(e) for e in value])
-        else:
-            out.append(None)
-    return pd.Series(out, dtype=object)
+        _, records = _load(body.as_py())
+        out.append(None if records is None else [_render(r, ", ", ": ", encode_basestring_ascii) for r in records])
+    return pa.array(out, pa.list_(pa.string()))

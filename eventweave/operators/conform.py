@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-from eventweave.functions.json import field_text, is_object_text, missing_keys, parse_json
+from eventweave.functions.json import OBJECT, field_columns, read_json
 from eventweave.functions.text import any_over_length, fit_lengths
 from eventweave.functions.timestamps import parse_timestamp_text
 from eventweave.spec import TableSpec
@@ -79,13 +79,11 @@ def message_checks(messages: DataFrame, spec: TableSpec) -> DataFrame:
     it and inline the parse a second time.
     """
     passthrough = [F.col(c) for c in messages.columns]
-    parsed = messages.select(*passthrough, parse_json(F.col("value")).alias("_record"))
-    record = F.col("_record")
-    decoded = parsed.select(
-        *passthrough,
-        is_object_text(F.col("value"), record).alias("_obj"),
-        F.size(missing_keys(record, spec.column_names)).alias("_missing"),
-        *[field_text(record, c.name).alias(c.name) for c in spec.columns])
+    read = messages.select(*passthrough, read_json(F.col("value"), spec.column_names).alias("_json"))
+    is_object = F.coalesce(F.col("_json.kind") == OBJECT, F.lit(False))
+    record = F.when(is_object, F.col("_json.records")[0])
+    decoded = read.select(*passthrough, is_object.alias("_obj"), record["missing"].alias("_missing"),
+                          *field_columns(record, spec.column_names))
     bad_type = F.lit(False)
     for c in spec.columns:
         if not c.is_text:

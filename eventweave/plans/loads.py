@@ -18,12 +18,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from eventweave.functions.json import body_records, field_text, parse_json
+from eventweave.functions.json import field_columns, read_json
 from eventweave.functions.text import any_over_length, fit_lengths
 from eventweave.functions.timestamps import day_filter, day_window, ntz_literal, timestamp_to_date
 from eventweave.operators.conform import cast_failures, conform_to_spec, typed_columns
 from eventweave.operators.upsert import upsert
-from eventweave.sources.raw_files import files_under, scan_records
+from eventweave.sources.raw_files import files_under, scan_records, unreadable_reason
 from eventweave.spec import TableSpec
 from eventweave.tables import TableStore
 
@@ -82,20 +82,16 @@ class Loader:
         inside it are checked for length ('too_long'); loadable values have
         trailing spaces beyond their declared length cut.
         """
-        parsed = files_under(files, spec.load_prefix).select(
-            "file_path", "arrived_at", "body", parse_json(F.col("body")).alias("_v"))
-        with_records = parsed.select("file_path", "arrived_at", "body", F.col("_v").isNull().alias("_invalid"),
-                                     body_records(F.col("_v")).alias("_records"))
-        exploded = with_records.select(
+        read = files_under(files, spec.load_prefix).select(
+            "file_path", "arrived_at", "body", read_json(F.col("body"), spec.column_names).alias("_json"))
+        exploded = read.select(
             "file_path", "arrived_at",
-            F.when(F.col("_records").isNull(), F.col("body")).alias("body"),
-            F.when(F.col("_invalid"), F.lit("invalid_json"))
-             .when(F.col("_records").isNull(), F.lit("not_records")).alias("_file_reason"),
-            F.posexplode_outer("_records").alias("record_index", "_record"))
+            F.when(F.col("_json.records").isNull(), F.col("body")).alias("body"),
+            unreadable_reason(F.col("_json.kind")).alias("_file_reason"),
+            F.posexplode_outer("_json.records").alias("record_index", "_record"))
         texts = (exploded.where(F.col("_record").isNotNull() | F.col("_file_reason").isNotNull())
                  .select("file_path", F.col("record_index").cast("int").alias("record_index"), "arrived_at",
-                         "body", "_file_reason",
-                         *[field_text(F.col("_record"), c).alias(c) for c in spec.column_names]))
+                         "body", "_file_reason", *field_columns(F.col("_record"), spec.column_names)))
         typed = texts.select("file_path", "record_index", "arrived_at", "body", "_file_reason",
                              cast_failures(spec, True).alias("_bad_value"),
                              *[col.alias(name) for name, col in typed_columns(spec, True).items()])

@@ -3,7 +3,7 @@
 Event files hold an array of flat event records (or a single record);
 organization files hold organization records. A file is taken by a table load
 when its path lies under the table's source folder and ends with ``.json``.
-Bodies are parsed once on the JVM; unreadable bodies give no records and are
+Bodies are read once; unreadable bodies give no records and are
 reported with a reason instead.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from eventweave.functions.json import body_records, field_text, parse_json
+from eventweave.functions.json import OTHER, field_columns, read_json
 
 EVENT_FIELDS = ["id", "event_type", "username", "user_email", "user_type",
                 "organization_name", "plan_name", "received_at"]
@@ -27,14 +27,10 @@ def files_under(files: DataFrame, prefix: str) -> DataFrame:
     return files.where(under_prefix(F.col("file_path"), prefix))
 
 
-def with_records(files: DataFrame) -> DataFrame:
-    """Adds ``records``: the body's records as ``array<variant>`` (NULL when unreadable)."""
-    return files.withColumn("records", body_records(parse_json(F.col("body"))))
-
-
 def record_count(files: DataFrame) -> DataFrame:
     """Adds ``records``: how many records the body yields, NULL when it is not readable."""
-    return files.withColumn("records", F.size(body_records(parse_json(F.col("body")))).cast("long"))
+    records = read_json(F.col("body"), [])["records"]
+    return files.withColumn("records", F.size(records).cast("long"))
 
 
 def scan_records(files: DataFrame, fields: list[str], carry: list[str] | None = None) -> DataFrame:
@@ -44,16 +40,18 @@ def scan_records(files: DataFrame, fields: list[str], carry: list[str] | None =
     are kept exactly, other values give their JSON text, extra keys are ignored.
     """
     carry = carry or []
-    exploded = with_records(files).select(
-        "file_path", *carry, F.posexplode("records").alias("record_index", "record"))
+    exploded = files.select("file_path", *carry, F.posexplode(read_json(F.col("body"), fields)["records"])
+                            .alias("record_index", "record"))
     return exploded.select("file_path", F.col("record_index").cast("int").alias("record_index"), *carry,
-                           *[field_text(F.col("record"), f).alias(f) for f in fields])
+                           *field_columns(F.col("record"), fields))
+
+
+def unreadable_reason(kind: Column) -> Column:
+    """Why a body of this kind cannot be loaded: 'invalid_json', 'not_records' or NULL."""
+    return F.when(kind.isNull(), F.lit("invalid_json")).when(kind == OTHER, F.lit("not_records"))
 
 
 def unreadable_files(files: DataFrame) -> DataFrame:
     """Files a load cannot read, with ``reason`` 'invalid_json' or 'not_records'."""
-    parsed = files.withColumn("_parsed", parse_json(F.col("body")))
-    reason = (F.when(F.col("_parsed").isNull(), F.lit("invalid_json"))
-              .when(body_records(F.col("_parsed")).isNull(), F.lit("not_records")))
-    return (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .drop("_parsed"))
+    kind = read_json(F.col("body"), [])["kind"]
+    return files.withColumn("reason", unreadable_reason(kind)).where(F.col("reason").isNotNull())

@@ -67,8 +67,7 @@ def messages_of(arrivals: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
     The re-encoding keeps the file's key order, every key (extra ones too) and
     nulls; only readable bodies (as the batch loads define them) yield messages.
     """
-    readable = record_count(files_under(arrivals, prefix)).where(F.col("records").isNotNull())
-    encoded = readable.select("file_path", "arrived_at", reencode_records(F.col("body")).alias("values"))
+    encoded = files_under(arrivals, prefix).select("file_path", "arrived_at", reencode_records(F.col("body")).alias("values"))
     return encoded.select("file_path", "arrived_at",
                           F.posexplode("values").alias("record_index", "value")).select(
         "file_path", F.col("record_index").cast("int").alias("record_index"), "value", "arrived_at")

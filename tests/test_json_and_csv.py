@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from pyspark.sql import functions as F
 
-from eventweave.functions.json import body_records, encode_record, parse_json
+from eventweave.functions.json import encode_record, read_json
 from eventweave.sources.csv_text import csv_lines, read_csv, write_csv
 from eventweave.spec import ColumnSpec, TableSpec
 
@@ -35,7 +35,7 @@ def python_records(body):
 
 def test_body_records_agree_with_python(spark):
     frame = spark.createDataFrame([(b,) for b in BODIES], "body string")
-    got = [r[0] for r in frame.select(F.size(body_records(parse_json(F.col("body"))))).collect()]
+    got = [r[0] for r in frame.select(F.size(read_json(F.col("body"), [])["records"])).collect()]
     expected = [python_records(b) for b in BODIES]
     assert [None if g == -1 else g for g in got] == expected
 
