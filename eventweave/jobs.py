@@ -17,7 +17,7 @@ from eventweave.functions.json import encode_record
 from eventweave.functions.timestamps import day_window, is_valid_timestamp_text, parse_timestamp_text
 from eventweave.operators import conform as conform_ops
 from eventweave.operators import upsert as upsert_ops
-from eventweave.plans import identity, loads, model, reports, risk, sql_model as sql_models
+from eventweave.plans import history, identity, loads, model, reports, risk, sql_model as sql_models
 from eventweave.sources import csv_text, jdbc
 from eventweave.sources import raw_files as rf
 from eventweave.session import new_run_dir, shared_dir
@@ -238,6 +238,21 @@ def identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.identity_resolution(_events(spark, data_dir))
 
 
+def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each user had, with its period of validity."""
+    return history.user_history(_events(spark, data_dir))
+
+
+def org_headcount_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live users of each organization over time, with those who joined and left on each day."""
+    return history.org_headcount_by_day(_events(spark, data_dir))
+
+
+def org_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each organization carried each name across snapshot files."""
+    return history.org_snapshot_history(read_table(spark, data_dir, "org_snapshots"))
+
+
 # -- raw files and conforming ---------------------------------------------------
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

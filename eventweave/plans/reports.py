@@ -31,23 +31,26 @@ def _event_rank(event_type: Column) -> Column:
             .when(event_type == CREATED, 2).otherwise(3))
 
 
-def user_current_state(events: DataFrame) -> DataFrame:
-    """Each user's latest known state.
+def latest_event() -> Column:
+    """A struct whose minimum over a user's timed events is the event that decides the user's state.
 
-    Latest is the greatest ``received_at``; ties prefer a deletion, then an
-    update, then a creation, then anything else, then the smallest state values
-    (byte order, NULL last). One aggregate per id: ``min`` over a struct of
-    (negated time, event rank, state keys, payload).
+    The greatest ``received_at`` wins; ties prefer a deletion, then an update,
+    then a creation, then anything else, then the smallest state values (byte
+    order, NULL last).
     """
-    rows = events.where(F.col("id").isNotNull() & F.col("received_at").isNotNull())
-    choice = F.struct(
+    return F.struct(
         (-epoch_micros(F.col("received_at"))).alias("neg_ts"),
         _event_rank(F.col("event_type")).alias("rank"),
         *[nulls_last(F.col(c)).alias(f"k_{c}") for c in STATE_COLUMNS],
         F.col("event_type").alias("event_type"),
         F.col("received_at").alias("received_at"),
         *[F.col(c).alias(c) for c in STATE_COLUMNS])
-    latest = rows.groupBy("id").agg(F.min(choice).alias("s"), F.count(F.lit(1)).alias("events"))
+
+
+def user_current_state(events: DataFrame) -> DataFrame:
+    """Each user's latest known state (see :func:`latest_event`), from one aggregate per id."""
+    rows = events.where(F.col("id").isNotNull() & F.col("received_at").isNotNull())
+    latest = rows.groupBy("id").agg(F.min(latest_event()).alias("s"), F.count(F.lit(1)).alias("events"))
     return latest.select(
         "id", *[F.col(f"s.{c}").alias(c) for c in STATE_COLUMNS],
         F.col("s.received_at").alias("last_event_at"), "events",

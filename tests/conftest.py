@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["event_records", "raw_files", "event_messages", "organizations", "table_specs"]
+TABLES = ["event_records", "raw_files", "event_messages", "organizations", "table_specs", "message_log", "org_snapshots"]
 
 
 @pytest.fixture(scope="session")
