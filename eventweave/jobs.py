@@ -410,6 +410,19 @@ def day_by_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.history(spec)
 
 
+def warehouse_successive_loads(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load the event files month by month into a warehouse folder that outlives the run.
+
+    Given the same ``warehouse`` again, the job adds newly arrived files to the
+    history found there. Returns the history with the month that added each row.
+    """
+    store = TableStore(spark, warehouse or new_run_dir(spark, "warehouse"))
+    loader = loads.Loader(spark, store, _specs(spark, data_dir), run_column="loaded_in")
+    spec = loader.specs["raw_events"]
+    loads.load_by_month(loader, _files(spark, data_dir), spec, _events(spark, data_dir))
+    return loader.history(spec)
+
+
 def fact_refresh_touched_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all event files, then recompute the fact rows of the touched days only."""
     loader, store = _loader(spark, data_dir, "fact_refresh_touched_days")

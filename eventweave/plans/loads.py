@@ -14,7 +14,8 @@ previous contents. No files under a source folder leaves its tables untouched.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -23,6 +24,7 @@ from eventweave.functions.text import any_over_length, fit_lengths
 from eventweave.functions.timestamps import day_filter, day_window, ntz_literal, timestamp_to_date
 from eventweave.operators.conform import cast_failures, conform_to_spec, typed_columns
 from eventweave.operators.upsert import upsert
+from eventweave.plans import model
 from eventweave.sources.raw_files import files_under, scan_records, unreadable_reason
 from eventweave.spec import TableSpec
 from eventweave.tables import TableStore
@@ -54,15 +56,29 @@ class LoadResult:
     spec_name: str
     loaded: bool
     delta_rows: DataFrame | None = None
+    touched: list = field(default_factory=list)
 
 
 class Loader:
-    """Loads spec tables from a files frame (file_path, arrived_at, body) into a table store."""
+    """Loads spec tables from a files frame (file_path, arrived_at, body) into a table store.
 
-    def __init__(self, spark: SparkSession, store: TableStore, specs: dict[str, TableSpec]):
+    With ``run_column``, loaded rows also carry the date of the run that added
+    them; the rows a master table starts with have NULL there.
+    """
+
+    def __init__(self, spark: SparkSession, store: TableStore, specs: dict[str, TableSpec],
+                 run_column: str | None = None):
         self.spark = spark
         self.store = store
         self.specs = specs
+        self.run_column = run_column
+
+    def schema(self, spec: TableSpec) -> T.StructType:
+        run = [T.StructField(self.run_column, T.DateType())] if self.run_column else []
+        return T.StructType(stored_schema(spec).fields + run)
+
+    def _of_run(self, rows: DataFrame, run: date | None) -> DataFrame:
+        return rows.withColumn(self.run_column, F.lit(run).cast("date")) if self.run_column else rows
 
     # -- building deltas -----------------------------------------------------
     def conformed(self, files: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
@@ -134,19 +150,19 @@ class Loader:
         if self.store.master_exists(spec.namespace, spec.master_table):
             return
         schema = stored_schema(spec)
-        rows = initial.select(*schema.names) if initial is not None else \
-            self.spark.createDataFrame([], schema)
+        rows = self._of_run(initial.select(*schema.names) if initial is not None else
+                            self.spark.createDataFrame([], schema), None)
         self.store.create_master(rows.withColumn(PARTITION, partition_expr(spec)),
                                  spec.namespace, spec.master_table, PARTITION, [spec.delta_key])
 
     def read_master(self, spec: TableSpec) -> DataFrame:
-        schema = T.StructType(stored_schema(spec).fields + [T.StructField(PARTITION, T.StringType(), True)])
+        schema = T.StructType(self.schema(spec).fields + [T.StructField(PARTITION, T.StringType(), True)])
         path = self.store.location(spec.namespace, spec.master_table)
         return self.spark.read.schema(schema).parquet(path)
 
     def read_partitions(self, spec: TableSpec, values: list) -> DataFrame:
         """Master rows of the listed partitions only (without the partition column)."""
-        schema = stored_schema(spec)
+        schema = self.schema(spec)
         paths = self.store.partition_paths(spec.namespace, spec.master_table, PARTITION, values)
         if not paths:
             return self.spark.createDataFrame([], schema)
@@ -155,25 +171,30 @@ class Loader:
     def history(self, spec: TableSpec) -> DataFrame:
         return self.read_master(spec).drop(PARTITION)
 
-    def upsert_into_master(self, spec: TableSpec, delta: DataFrame, touched: list | None = None) -> list:
+    def upsert_into_master(self, spec: TableSpec, delta: DataFrame, touched: list | None = None,
+                           run: date | None = None) -> list:
         """Delete-and-insert the delta into the master, rewriting only touched partitions.
 
         Returns the touched partition values (computed from the delta unless
         given). The list is bounded by the partition count (days of data, or
-        hash buckets), not by the row count.
+        hash buckets), not by the row count. Rows that an earlier attempt of the
+        same ``run`` added are replaced, those without a key included.
         """
         if touched is None:
             keyed = delta.withColumn(PARTITION, partition_expr(spec))
             touched = [r[0] for r in keyed.select(PARTITION).distinct().collect()]
         if not touched:
             return []
-        replaced = upsert(self.read_partitions(spec, touched), delta, spec.delta_key)
+        stored = self.read_partitions(spec, touched)
+        if run is not None:
+            stored = stored.where(~F.col(self.run_column).eqNullSafe(F.lit(run)))
+        replaced = upsert(stored, delta, spec.delta_key)
         self.store.overwrite_partitions(replaced.withColumn(PARTITION, partition_expr(spec)),
                                         spec.namespace, spec.master_table, PARTITION, [spec.delta_key])
         return touched
 
     def load(self, files: DataFrame, spec: TableSpec, day: str | None = None,
-             initial_master: DataFrame | None = None) -> LoadResult:
+             initial_master: DataFrame | None = None, run: date | None = None) -> LoadResult:
         """Load one spec: replace its table (or delta) and upsert into its master."""
         if day is not None:
             day_window(day)
@@ -186,12 +207,23 @@ class Loader:
         self.write_quarantine(spec, classified)
         rows = classified.where(F.col("reason").isNull()).select(*spec.column_names,
                                                                  F.col("file_path").alias(SOURCE_FILE))
-        self.store.replace(rows, spec.namespace, spec.table_name)
+        self.store.replace(self._of_run(rows, run), spec.namespace, spec.table_name)
         delta = self.store.read(spec.namespace, spec.table_name)
+        touched = []
         if spec.is_incremental:
             self.ensure_master(spec, initial_master)
-            self.upsert_into_master(spec, delta)
-        return LoadResult(spec.spec_name, True, delta)
+            touched = self.upsert_into_master(spec, delta, run=run)
+        return LoadResult(spec.spec_name, True, delta, touched)
+
+    def refresh_fact(self, spec: TableSpec, touched: list) -> None:
+        """Bring the daily fact table up to date: all of it at first, then only the touched days."""
+        first = not self.store.master_exists("modelled", "fact_events")
+        rows = self.history(spec) if first else self.read_partitions(spec, touched)
+        facts = model.fact_rows(model.daily_activity(rows)).withColumn("fact_day", F.col(model.DAY).cast("string"))
+        if first:
+            self.store.create_master(facts, "modelled", "fact_events", "fact_day")
+        elif touched:
+            self.store.overwrite_partitions(facts, "modelled", "fact_events", "fact_day")
 
     def import_sources(self, files: DataFrame, day: str | None = None,
                        initial_masters: dict[str, DataFrame] | None = None) -> list[LoadResult]:
@@ -271,3 +303,26 @@ def backfill_by_day(loader: Loader, files: DataFrame, spec: TableSpec,
         loader.store.mark(ns, progress_table, day)
         loaded.append(day)
     return loaded
+
+
+def load_by_month(loader: Loader, files: DataFrame, spec: TableSpec, initial_master: DataFrame | None = None) -> list[date]:
+    """Load the spec's files in one run per month of arrival, oldest first, into a lasting warehouse.
+
+    The history starts as ``initial_master`` only when the warehouse has none.
+    Each run adds to what earlier ones left, rewrites only the days it touches
+    and then refreshes the fact table for those days. A later call goes on from
+    the latest month loaded, which is loaded again because files may have
+    arrived since. The loader needs a ``run_column``. Returns the months loaded.
+    """
+    progress = f"{spec.table_name}_months"
+    month = F.trunc("arrived_at", "month")
+    taken = files_under(files, spec.load_prefix)
+    months = [r[0] for r in taken.select(month.alias("m")).distinct().orderBy("m").collect()]
+    latest = max(loader.store.marks(spec.namespace, progress), default="")
+    loader.ensure_master(spec, initial_master)
+    due = [m for m in months if m.isoformat() >= latest]
+    for run in due:
+        result = loader.load(taken.where(month == F.lit(run)), spec, run=run)
+        loader.refresh_fact(spec, result.touched)
+        loader.store.mark(spec.namespace, progress, run.isoformat())
+    return due
