@@ -678,5 +678,7 @@ def sql_model(spark: SparkSession, data_dir: str, models: list[tuple[str, str]]
 def deletion_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deletion risk of every active user from a model trained on the history."""
     store = TableStore(spark, new_run_dir(spark, "deletion_risk_model"))
-    store.replace(risk.user_features(_events(spark, data_dir), _orgs(spark, data_dir)), "modelled", "user_features")
-    return risk.deletion_risk_from_features(store.read("modelled", "user_features"))
+    events, orgs = _events(spark, data_dir), _orgs(spark, data_dir)
+    store.replace(risk.labelled_features(events, orgs), "modelled", "past_user_features")
+    store.replace(risk.user_features(events, orgs), "modelled", "user_features")
+    return risk.deletion_risk(store.read("modelled", "past_user_features"), store.read("modelled", "user_features"))

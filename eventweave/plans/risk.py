@@ -1,10 +1,11 @@
 """Deletion risk: a model that scores active users by how likely they are to be deleted.
 
-Features are per-user aggregates of the event history (deletion events
-excluded, so the label does not leak into them) plus the latest state and the
-organization: its active size and its age. The label is whether the user's
-latest state is deleted. A logistic regression is trained with MLlib (a
-distributed optimizer over the feature rows) and applied to active users.
+Features are aggregates of a user's events, the latest state and the
+organization: its active size and its age. To learn, the history is cut at a
+date: features come from the events before it, labels from the deletions after
+it, so nothing a feature sees depends on the label. The model (a logistic
+regression, trained with MLlib over the feature rows) then scores the users who
+are active at the end of the history.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ FEATURES = ["log_events", "updates_share", "plans", "user_types", "tenure_days",
 
 
 def user_features(events: DataFrame, orgs: DataFrame) -> DataFrame:
-    """One row per user: id, label (1.0 when deleted), organization, state and the feature columns."""
+    """One row per user active after the given events: id, organization, state and the feature columns."""
     timed = events.where(F.col("id").isNotNull() & F.col("received_at").isNotNull())
     activity = (timed.where(F.coalesce(F.col("event_type") != DELETED, F.lit(True))).groupBy("id").agg(
         F.count(F.lit(1)).alias("active_events"),
@@ -32,9 +33,8 @@ def user_features(events: DataFrame, orgs: DataFrame) -> DataFrame:
         F.count_distinct("plan_name").alias("plans"),
         F.count_distinct("user_type").alias("user_types"),
         F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at")))
-    state = user_current_state(events).drop("events")
-    org_users = (state.where(~F.col("is_deleted")).groupBy("organization_name")
-                 .agg(F.count(F.lit(1)).alias("org_users")))
+    state = user_current_state(events).where(~F.col("is_deleted")).drop("events")
+    org_users = state.groupBy("organization_name").agg(F.count(F.lit(1)).alias("org_users"))
     org_created = (orgs.where(F.col("organization_name").isNotNull())
                    .groupBy(normalize_name(F.col("organization_name")).alias("_org"))
                    .agg(F.min("created_at").alias("org_created_at")))
@@ -45,7 +45,6 @@ def user_features(events: DataFrame, orgs: DataFrame) -> DataFrame:
     plan = F.col("plan_name")
     return joined.select(
         "id", "organization_name", "user_type", "plan_name", F.coalesce(F.col("active_events"), F.lit(0)).alias("events"),
-        F.col("is_deleted").cast("double").alias("label"),
         F.log1p(F.coalesce(F.col("active_events"), F.lit(0))).alias("log_events"),
         (F.coalesce(F.col("updates"), F.lit(0))
          / F.greatest(F.coalesce(F.col("active_events"), F.lit(0)), F.lit(1)))
@@ -65,6 +64,18 @@ def user_features(events: DataFrame, orgs: DataFrame) -> DataFrame:
         F.col("org_created_at").isNotNull().cast("double").alias("org_known")).fillna(0.0, subset=FEATURES)
 
 
+def labelled_features(events: DataFrame, orgs: DataFrame, past_share: float = 0.7) -> DataFrame:
+    """Features of the users active at a cut-off date, with ``label`` 1.0 for those deleted later.
+
+    The date is the one that leaves about ``past_share`` of the timed events before it.
+    """
+    time = epoch_micros(F.col("received_at"))
+    cut = F.lit(events.select(F.percentile_approx(time, past_share)).first()[0])
+    deleted = (events.where((time >= cut) & (F.col("event_type") == DELETED) & F.col("id").isNotNull())
+               .select("id", F.lit(1.0).alias("label")).distinct())
+    return user_features(events.where(time < cut), orgs).join(deleted, "id", "left").fillna(0.0, subset=["label"])
+
+
 def train(features: DataFrame, reg_param: float = 0.01, max_iter: int = 50) -> PipelineModel:
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter,
@@ -78,14 +89,7 @@ def score(model: PipelineModel, features: DataFrame) -> DataFrame:
     return scored.withColumn("deletion_risk", vector_to_array(F.col("probability"))[1])
 
 
-def deletion_risk_from_features(features: DataFrame) -> DataFrame:
-    """Train on every labelled user of a feature table and score its active users."""
-    model = train(features)
-    active = features.where(F.col("label") == 0.0)
-    return score(model, active).select("id", "organization_name", "user_type", "plan_name", "events",
-                                       "deletion_risk")
-
-
-def deletion_risk(events: DataFrame, orgs: DataFrame) -> DataFrame:
-    """Train on every labelled user and score the active ones."""
-    return deletion_risk_from_features(user_features(events, orgs))
+def deletion_risk(labelled: DataFrame, current: DataFrame) -> DataFrame:
+    """Train on :func:`labelled_features` and score the users of :func:`user_features`."""
+    return score(train(labelled), current).select("id", "organization_name", "user_type", "plan_name", "events",
+                                                  "deletion_risk")

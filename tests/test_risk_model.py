@@ -10,13 +10,12 @@ from eventweave.plans import risk
 from eventweave.sources.tables import read_table
 
 
-def test_held_out_ranking_beats_chance(spark, data_root):
+def test_later_deletions_of_held_out_users_rank_above_chance(spark, data_root):
     folder = f"{data_root}/sf0.01"
-    features = risk.user_features(read_table(spark, folder, "event_records"),
-                                  read_table(spark, folder, "organizations"))
-    train, test = features.randomSplit([0.7, 0.3], seed=7)
-    model = risk.train(train)
-    scored = risk.score(model, test)
+    features = risk.labelled_features(read_table(spark, folder, "event_records"),
+                                      read_table(spark, folder, "organizations"))
+    held_out = F.pmod(F.xxhash64("id"), F.lit(10)) < 3
+    scored = risk.score(risk.train(features.where(~held_out)), features.where(held_out))
     auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="deletion_risk",
                                         metricName="areaUnderROC").evaluate(scored)
     print("held-out AUC", auc)
