@@ -57,8 +57,8 @@ def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.Re
     return (b.slice(i, rows) for b in batches for i in range(0, b.num_rows, rows))
 
 
-def chunks(texts: list[bytes], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that together hold about ``limit`` bytes; a longer text comes alone."""
+def chunks(texts: list[bytes] | list[str], limit: int = CHUNK_BYTES) -> Iterator[tuple[int, int]]:
+    """Ranges of texts that together hold about ``limit`` bytes or characters; a longer text comes alone."""
     first, held = 0, 0
     for i, text in enumerate(texts):
         if i > first and held + len(text) > limit:

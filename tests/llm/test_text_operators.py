@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from eventweave.llm.decontamination import benchmark_leaks, closest_end
+from eventweave.llm.decontamination import BenchmarkIndex, benchmark_leaks, closest_end
 from eventweave.llm.exact_dedup import exact_duplicates
 from eventweave.llm.language_id import learn_languages, predict_language, suffix_automaton
 from eventweave.llm.near_dedup import bag_signatures, near_duplicates
@@ -171,6 +171,21 @@ def test_benchmark_leaks(spark, documents, odd_texts):
     assert benchmark_leaks(documents(texts), benchmark.where("false")).isEmpty()
 
 
+@pytest.mark.parametrize("share", [0.1, 0.2])
+def test_edited_benchmark_items_are_found_as_by_brute_force(share):
+    draw = random.Random(17)
+    items = [(i, prose(700 + i, 14 + i % 30)) for i in range(60)]
+    texts = []
+    for _, item in items:  # passages with random edits, made up for the test
+        signs = list(item)
+        for at in draw.sample(range(len(signs)), int(share * len(signs))):
+            signs[at] = draw.choice(["", draw.choice("abcdefgh "), signs[at] + draw.choice("abcdefgh ")])
+        texts.append(f"{prose(draw.random(), 60)} {''.join(signs)} {prose(draw.random(), 30)}")
+    near = {(n, i) for n, text in enumerate(texts) for i, item in items if closest_end(item, text)[0] <= 0.2 * len(item)}
+    found = {(n, i) for n, i, *_ in BenchmarkIndex(items, 0.2).search(texts)}
+    assert len(near) >= 60 and found <= near and len(found) >= 0.98 * len(near)
+
+
 def test_closest_end_matches_the_distance_table():
     draw = random.Random(11)
     for _ in range(40):
