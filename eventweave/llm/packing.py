@@ -9,6 +9,7 @@ holds them all.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
@@ -29,6 +30,9 @@ PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.
 PIECE_SQL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
              "`offset` long, open_in long")
 KNOWN_WORDS = 1_000_000
+#: White space to Python, but characters with tokens of their own to the vocabulary.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+_WORD = re.compile(rf"[\S{SEPARATORS}]+")
 ROUND_SHIFT, TASK_SHIFT = 56, 32
 
 
@@ -48,7 +52,7 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        words = text.split()
+        words = _WORD.findall(text) if any(s in text for s in SEPARATORS) else text.split()
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         if new := [w for w in set(words) if w not in self.known]:

@@ -236,7 +236,7 @@ def test_shards_are_even_and_gapless(documents, odd_texts):
 
 def test_packed_pieces_give_back_every_document(documents, odd_texts):
     import zlib
-    texts = [*odd_texts, *(prose(i, 10 * i) for i in range(60))]
+    texts = [*odd_texts, "ab\x1ccd", "a \x1d b\x1e\x1f\xa0c\x85d", *(prose(i, 10 * i) for i in range(60))]
     rows = pack_documents(documents(texts), TOKENIZER, capacity=256, open_sequences=4, merged_tasks=2).toPandas()
     tokenizer = WordTokenizer(TOKENIZER)
     for doc_id, pieces in rows.sort_values("start").groupby("doc_id"):
