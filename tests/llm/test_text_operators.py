@@ -85,8 +85,10 @@ def test_toxic_words_behind_disguises(spark, documents, odd_texts):
     rows = documents(texts).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
     model = learn_toxicity(rows.where("doc_id < 160"))
     assert set(insults) == set(model.weights)
-    for written in ("1d10t", "idi*t", "s t u p i d", "s.t.u.p.i.d", "mooooron", "MORON!!", "$tup1d"):
+    for written in ("1d10t", "idi*t", "s t u p i d", "s.t.u.p.i.d", "mooooron", "MORON!!", "$tup1d",
+                    "stuupid", "iddiott", "1d107", "m0r0n", "57up1d", "m" + 30 * "o" + "ron", "stuupid,"):
         assert toxic_words(f"the {written} is", model), written
+    assert not toxic_words("10107 1,010 $100 the reed 10/10/1817 17:10", model)
     scored = {r[0]: r[1] for r in rows.select("doc_id", toxicity_score(F.col("text"), model)).collect()}
     assert all((scored[i] >= 0.7) == (i % 4 == 0) for i in range(160, 200))
     odd = documents(odd_texts).select(toxicity_score(F.col("text"), model).alias("s"))
