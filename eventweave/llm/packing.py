@@ -2,8 +2,8 @@
 
 Bounded-space online packing: each task keeps a fixed number of open sequences. A document goes where it
 leaves the least room; when it fits nowhere, the fullest sequence is closed and a new one opened. What is
-still open at the end of the tasks is packed again, several tasks' leftovers at a time, until one task
-holds them all.
+still open at the end of the tasks is packed again, the leftovers of several tasks as one group, then those of
+several groups, until one group holds them all.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import islice
 from struct import pack
 
 import numpy as np
@@ -30,6 +31,8 @@ PIECE = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.
 PIECE_SQL = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, "
              "`offset` long, open_in long")
 KNOWN_WORDS = 1_000_000
+#: Words whose ids a worker process still knows in its next task, the first ones it met: mostly the frequent ones.
+KEPT_WORDS = 200_000
 #: White space to Python, but characters with tokens of their own to the vocabulary.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 _WORD = re.compile(rf"[\S{SEPARATORS}]+")
@@ -60,6 +63,11 @@ class WordTokenizer:
                 self.known[word] = pack(f"<{len(coded.ids)}I", *coded.ids)
         return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
+    def forget(self) -> None:
+        """Keeps a bounded part of the known words, for the tasks that follow in this process."""
+        if len(self.known) > KEPT_WORDS:
+            self.known = dict(islice(self.known.items(), KEPT_WORDS))
+
 
 @lru_cache(maxsize=2)
 def _tokenizer(path: str) -> WordTokenizer:
@@ -100,13 +108,12 @@ def _batch(rows: list[list]) -> pa.RecordBatch:
     return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), PIECE.types)], schema=PIECE)
 
 
-def _finish(space: OpenSequences, rows: list[list], task: int) -> Iterator[pa.RecordBatch]:
-    for pieces in space.held.values():
-        for piece in pieces:
-            piece[7] = task
-        rows += pieces
-    if rows:
-        yield _batch(rows)
+def _still_open(space: OpenSequences, group: int) -> list[list]:
+    """The pieces of the sequences that are open at the end of a task or a group, marked with its number."""
+    pieces = [piece for held in space.held.values() for piece in held]
+    for piece in pieces:
+        piece[7] = group
+    return pieces
 
 
 def _pack_texts(path: str, end_id: int, capacity: int, limit: int) -> Callable:
@@ -125,24 +132,34 @@ def _pack_texts(path: str, end_id: int, capacity: int, limit: int) -> Callable:
             if rows:
                 yield _batch(rows)
                 rows = []
-        tokenizer.known.clear()  # the worker process goes on to other tasks
-        yield from _finish(space, rows, task)
+        tokenizer.forget()
+        if left := _still_open(space, task):
+            yield _batch(left)
     return run
 
 
-def _pack_leftovers(turn: int, capacity: int, limit: int) -> Callable:
-    """Packs single pieces anew, largest first. The rows of a task are those of several earlier tasks."""
+def _pack_leftovers(turn: int, capacity: int, limit: int, merged: int) -> Callable:
+    """Packs single pieces anew, largest first, each group for itself.
+
+    A group is the leftovers of ``merged`` groups or tasks of the turn before. A task may get any number of
+    groups, one after the other; only the group's number counts, never the task's.
+    """
     @frugal
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        space, rows = OpenSequences(limit, capacity, (turn << ROUND_SHIFT) + (task << TASK_SHIFT)), []
+        group, space, rows = None, None, []
         for batch in batches:
             for piece in zip(*(batch[c].to_pylist() for c in PIECE.names)):
+                if piece[7] // merged != group:
+                    if space:
+                        rows += _still_open(space, group)
+                    group = piece[7] // merged
+                    space = OpenSequences(limit, capacity, (turn << ROUND_SHIFT) + (group << TASK_SHIFT))
                 rows += space.place([[*piece[:5], None, None, None]], piece[2])
             if rows:
                 yield _batch(rows)
                 rows = []
-        yield from _finish(space, rows, task)
+        if space and (left := _still_open(space, group)):
+            yield _batch(left)
     return run
 
 
@@ -167,8 +184,9 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, e
         if tasks <= 1:
             return closed.unionAll(still_open).drop("open_in")
         turn += 1
-        groups = -(-tasks // merged_tasks)
-        dealt = (still_open.repartition(groups, F.expr(f"open_in div {merged_tasks}"))
-                 .sortWithinPartitions(F.desc("length"), "doc_id", "start"))
-        packed = work.keep(dealt.mapInArrow(_pack_leftovers(turn, capacity, open_sequences), PIECE_SQL), f"turn-{turn}")
+        group = F.expr(f"open_in div {merged_tasks}")
+        dealt = (still_open.repartition(-(-tasks // merged_tasks), group)
+                 .sortWithinPartitions(group, F.desc("length"), "doc_id", "start"))
+        packed = work.keep(dealt.mapInArrow(_pack_leftovers(turn, capacity, open_sequences, merged_tasks), PIECE_SQL),
+                           f"turn-{turn}")
         closed = closed.unionAll(packed.where(F.col("open_in").isNull()))

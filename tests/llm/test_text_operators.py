@@ -251,6 +251,18 @@ def test_packed_pieces_give_back_every_document(documents, odd_texts):
     assert rows["doc_id"].nunique() == len(texts)
 
 
+def test_packing_ends_however_spark_numbers_the_partitions(spark, documents, monkeypatch):
+    from pyspark.sql.classic.dataframe import DataFrame
+    deal = DataFrame.repartition
+    turns = []
+    monkeypatch.setattr(DataFrame, "repartition", lambda df, n, *keys: deal(df, 53 if keys else n, *keys))
+    monkeypatch.setattr(WorkTables, "keep", lambda self, df, name, keep=WorkTables.keep: turns.append(name) or keep(self, df, name))
+    texts = [prose(i, 20 + i % 90) for i in range(600)]
+    rows = pack_documents(deal(documents(texts), 40), TOKENIZER, capacity=512, open_sequences=8, merged_tasks=8).toPandas()
+    assert len(turns) == 3 and rows["doc_id"].nunique() == 600
+    assert rows["length"].sum() > 0.9 * 512 * rows["sequence_id"].nunique()
+
+
 def test_operators_on_an_empty_table(documents):
     empty = documents(["a"]).where("false")
     results = [exact_duplicates(empty), near_duplicates(empty), repeated_passages(empty), remove_repeated_strings(empty),
