@@ -47,6 +47,9 @@ def mini_dir(spark, small_dir):
     spark.createDataFrame([("k1", "Acme", datetime(2020, 1, 1), "orgs/o.json")],
                           "organization_key string, organization_name string, created_at timestamp_ntz, "
                           "source_file string").write.parquet(f"{folder}/organizations.parquet")
+    spark.createDataFrame([("k1", "Acme", datetime(2020, 1, 1), "orgs/o.json", datetime(2025, 3, 2))],
+                          "organization_key string, organization_name string, created_at timestamp_ntz, source_file string, "
+                          "delivered_at timestamp_ntz").write.parquet(f"{folder}/org_snapshots.parquet")
     files = [
         ("events/2025/03/03/b1.json", json.dumps([record("u1", "User Updated", "2025-03-03 09:00:00.5"),
                                                    record("u4", "User Created", "2025-03-04 00:00:00"),
