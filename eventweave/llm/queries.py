@@ -12,6 +12,7 @@ from eventweave.llm.language_id import learn_languages, predict_language
 from eventweave.llm.near_dedup import near_duplicates
 from eventweave.llm.packing import pack_documents
 from eventweave.llm.paragraph_dedup import repeated_passages
+from eventweave.llm.quality import learn_quality, quality_score
 from eventweave.llm.samples import in_fold
 from eventweave.llm.sharding import shard_by_bytes
 from eventweave.llm.subword_lm import score_texts
@@ -20,6 +21,7 @@ from eventweave.llm.toxicity import learn_toxicity, toxicity_score
 from eventweave.sources.tables import read_table
 
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.7
 
 
 def _tokenizer_file(name: str) -> str:
@@ -45,6 +47,15 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
 
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learned from the labels of three quarters of the labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "quality"), "doc_id")
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), learn_quality(labelled)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD_FROM).cast("int"))
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document, learned from six sevenths of them."""
     docs = read_table(spark, data_dir, "documents")
