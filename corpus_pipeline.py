@@ -11,20 +11,24 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from eventweave.llm.decontamination import benchmark_leaks
 from eventweave.llm.exact_dedup import exact_duplicates, without
-from eventweave.llm.language_id import learn_languages, predict_language
+from eventweave.llm.language_id import UNDETERMINED, learn_languages, predict_language
 from eventweave.llm.near_dedup import near_duplicates
 from eventweave.llm.packing import pack_documents
 from eventweave.llm.working import WorkTables
 from eventweave.sources.tables import read_table
 
-#: Below this share of letters that occur in labelled text, a document is in no learned language.
+#: A document whose letters cost so many times what they cost in labelled text is in no labelled language.
+MOST_STRANGENESS = 1.6
+#: So is a text, however short, most of whose letters occur in no labelled text.
 LEAST_KNOWN_LETTERS = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the labelled languages; those without letters or in another script go."""
+    """Documents in one of the labelled languages; those without letters or in another language go."""
     found = predict_language(F.col("text"), learn_languages(docs))
-    return docs.where(found["known_letters"] >= LEAST_KNOWN_LETTERS)
+    read = docs.select("*", found.alias("_found"))
+    return read.where((F.col("_found.lang") != UNDETERMINED) & (F.col("_found.strangeness") < MOST_STRANGENESS)
+                      & (F.col("_found.known_letters") >= LEAST_KNOWN_LETTERS)).drop("_found")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

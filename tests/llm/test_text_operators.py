@@ -77,6 +77,27 @@ def test_languages_of_held_out_rows(documents, odd_texts):
     assert found[67]["known_letters"] == 0 and all(0 <= p["score"] <= 1 for p in found.values())
     nothing = learn_languages(docs.where("false"))
     assert docs.select(predict_language(F.col("text"), nothing)["lang"]).distinct().count() == 1
+    assert docs.where("false").select(predict_language(F.col("text"), model)).isEmpty()
+
+
+def test_languages_with_thousands_of_letters_stay_and_unlabelled_ones_go(spark, documents):
+    def letters(first: int, count: int, step: int = 1) -> list[str]:
+        return [chr(first + i * step) for i in range(count)]
+
+    # Made-up texts: for each language words of one to three letters from its inventory, frequent ones first.
+    inventories = {"zh": letters(0x4E00, 3000, 3), "ja": letters(0x3041, 80) + letters(0x4E01, 900, 9), "ko": letters(0xAC00, 1500, 7),
+                   "en": "an the re ing or is ed to st er on at".split(), "ru": letters(0x430, 32), "es": "qua lle cion ado que mente".split()}
+    texts, langs = [], []
+    for lang, inventory in inventories.items():
+        draw = random.Random(lang)
+        words = ["".join(inventory[int(len(inventory) * draw.random() ** 3)] for _ in range(draw.randint(1, 3))) for _ in range(2000)]
+        for i in range(60):
+            size = draw.randint(50, 300)
+            texts.append(" ".join(words[int(2000 * draw.random() ** 3)] for _ in range(size)))
+            langs.append(None if lang in ("ru", "es") else lang if i % 3 else None)
+    kept = corpus_pipeline.keep_known_languages(spark, documents(texts, langs), "")
+    stay = [r["doc_id"] for r in kept.select("doc_id").collect()]
+    assert len([i for i in stay if i < 240]) >= 0.99 * 240 and not [i for i in stay if i >= 240]
 
 
 def test_toxic_words_behind_disguises(spark, documents, odd_texts):
