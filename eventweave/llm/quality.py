@@ -137,9 +137,13 @@ def learn_quality(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "
         return np.concatenate(rows).astype(np.float16).tobytes()
 
     rows = labelled.where(F.col(label_col).isNotNull())
-    drawn = (rows.select(F.col(text_col).cast("string").alias("text"), (F.col(label_col) > 0).cast("int").alias("label"),
-                         draw(F.col(id_col), 11).alias("draw"), F.col(id_col).alias("id")).orderBy("draw", "id").limit(max_rows))
-    sample = drawn.select("draw", "label", passages("text").alias("passages")).toPandas().sort_values("draw", kind="stable")
+    ids = (rows.select(F.col(id_col).alias("id"), draw(F.col(id_col), 11).alias("draw")).distinct()
+           .orderBy("draw", "id").limit(max_rows))
+    # Drawn by id first, so that only the sample's texts move; repeated ids may bring as many rows again.
+    drawn = rows.join(F.broadcast(ids), rows[id_col] == ids["id"], "left_semi").limit(2 * max_rows)
+    sample = (drawn.select(draw(F.col(id_col), 11).alias("draw"), (F.col(label_col) > 0).cast("int").alias("label"),
+                           passages(F.col(text_col).cast("string")).alias("passages"))
+              .toPandas().sort_values(["draw", "label", "passages"]))
     labels = sample["label"].to_numpy(np.float32)
     if len(set(labels)) < 2:
         return QualityModel(None, float(labels.mean()) if len(labels) else 0.5)
