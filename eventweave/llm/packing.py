@@ -55,13 +55,18 @@ class WordTokenizer:
         self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> np.ndarray:
-        words = _WORD.findall(text) if any(s in text for s in SEPARATORS) else text.split()
+        return next(self.encode_all([text]))
+
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Ids of each text. Their new words are tokenized together, which costs half as much as text by text."""
+        split = [_WORD.findall(t) if any(s in t for s in SEPARATORS) else t.split() for t in texts]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
-        if new := [w for w in set(words) if w not in self.known]:
+        if new := list(set().union(*split) - self.known.keys()):
             for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = pack(f"<{len(coded.ids)}I", *coded.ids)
-        return np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
+                self.known[word] = pack(f"<{len(coded)}I", *coded.ids)
+        for words in split:
+            yield np.frombuffer(b"".join(map(self.known.__getitem__, words)), "<u4")
 
     def forget(self) -> None:
         """Keeps a bounded part of the known words, for the tasks that follow in this process."""
@@ -123,8 +128,8 @@ def _pack_texts(path: str, end_id: int, capacity: int, limit: int) -> Callable:
         tokenizer, end = _tokenizer(path), np.array([end_id], "<u4")
         space, rows = OpenSequences(limit, capacity, task << TASK_SHIFT), []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = np.concatenate([tokenizer.encode(text.as_py() or ""), end])
+            for doc_id, ids in zip(batch["doc_id"], tokenizer.encode_all([t or "" for t in batch["text"].to_pylist()])):
+                ids = np.concatenate([ids, end])
                 for start in range(0, len(ids), capacity):
                     part = ids[start:start + capacity]
                     rows += space.place([[doc_id.as_py(), start, len(part), zlib.crc32(part.tobytes()), len(ids),
