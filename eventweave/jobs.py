@@ -22,10 +22,11 @@ from eventweave.sources import csv_text, jdbc
 from eventweave.sources import raw_files as rf
 from eventweave.session import new_run_dir, shared_dir
 from eventweave.sources.tables import read_table, spread, table_path
-from eventweave.spec import TableSpec, specs_from_frame
+from eventweave.spec import TableSpec, load_spec_dir, specs_from_frame
 from eventweave.streaming import files as stream_files
 from eventweave.streaming import messages as stream_msgs
 from eventweave.streaming import sources as streams_src
+from eventweave.streaming.commits import RangeCommitter
 from eventweave.streaming.sinks import run_to_completion
 from eventweave.tables import TableStore
 
@@ -402,6 +403,16 @@ def import_sources(spark: SparkSession, data_dir: str, day: str | None = None) -
     return loader.table_sizes()
 
 
+def drop_folder_import(spark: SparkSession, drop_root: str, spec_folder: str, warehouse: str | None = None,
+                       day: str | None = None) -> DataFrame:
+    """Load a folder of JSON files into typed tables as a folder of YAML specs says; one row per file and table.
+
+    Given a ``warehouse`` folder that was used before, upserts go into the histories found there.
+    """
+    store = TableStore(spark, warehouse or new_run_dir(spark, "drop_folder_import"))
+    return loads.import_folder(loads.Loader(spark, store, load_spec_dir(spec_folder)), drop_root, day)
+
+
 def day_by_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the history one day at a time, ascending; resumable per committed day."""
     loader, _ = _loader(spark, data_dir, "day_by_day_backfill")
@@ -547,23 +558,25 @@ def stream_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumer.staging()
 
 
-def stream_micro_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the message log in small committed batches, one log file per trigger.
+def stream_micro_batch(spark: SparkSession, data_dir: str, batch_size: int = 5, idle_seconds: float = 15) -> DataFrame:
+    """Consume the message log in transactions of at most ``batch_size`` messages; returns the staging table.
 
-    Each micro-batch is committed whole through an idempotent write, so a
-    replayed batch is never written twice. The batch size is bounded at the
-    source: the publisher writes log files of at most N messages
-    (``start_publisher(max_messages_per_file=N)``, five in the deployed setup)
-    and the consumer takes one file per trigger (on a Kafka log,
-    ``maxOffsetsPerTrigger``). Running continuously, a processing-time trigger
-    (``consumer.start(stream, checkpoint, processingTime="15 seconds")``)
-    flushes a partial batch after the idle time. The staging table does not
-    depend on either setting; here the available log is consumed and the query stops.
+    A partial transaction is committed after ``idle_seconds`` without a message. Neither setting changes the result.
     """
-    consumer, run = _consumer(spark, data_dir, "stream_micro_batch")
-    run_to_completion(consumer.start(_message_stream(spark, data_dir, max_files_per_trigger=1),
-                                     f"{run}/checkpoint"))
-    return consumer.staging()
+    run = new_run_dir(spark, "stream_micro_batch")
+    committer = RangeCommitter(spark, _specs(spark, data_dir)["raw_events_stream"], run, batch_size, idle_seconds,
+                               offset="message_id", partition=None)
+    committer.run(_message_stream(spark, data_dir), f"{run}/checkpoint")
+    return committer.staging()
+
+
+def stream_micro_batch_commits(spark: SparkSession, data_dir: str, batch_size: int = 5, idle_seconds: float = 15) -> DataFrame:
+    """Consume the partitioned message log in small transactions; one row per range of offsets committed."""
+    run = new_run_dir(spark, "stream_micro_batch_commits")
+    committer = RangeCommitter(spark, _specs(spark, data_dir)["raw_events_stream"], run, batch_size, idle_seconds)
+    committer.run(streams_src.table_stream(spark, table_path(data_dir, "message_log"), streams_src.PARTITIONED_LOG_SCHEMA),
+                  f"{run}/checkpoint")
+    return committer.ranges()
 
 
 def stream_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:

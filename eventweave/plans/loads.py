@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
@@ -25,6 +26,7 @@ from eventweave.functions.timestamps import day_filter, day_window, ntz_literal,
 from eventweave.operators.conform import cast_failures, conform_to_spec, typed_columns
 from eventweave.operators.upsert import upsert
 from eventweave.plans import model
+from eventweave.sources.drop_folder import read_drop_folder
 from eventweave.sources.raw_files import files_under, scan_records, unreadable_reason
 from eventweave.spec import TableSpec
 from eventweave.tables import TableStore
@@ -133,6 +135,10 @@ class Loader:
         self.store.replace(self.classify(files, spec, day), QUARANTINE_NS, table)
         return self.store.read(QUARANTINE_NS, table)
 
+    def staged_classified(self, spec: TableSpec) -> DataFrame:
+        """What the spec's latest load made of each record and unreadable file."""
+        return self.store.read(QUARANTINE_NS, f"load_{spec.table_name}")
+
     def write_quarantine(self, spec: TableSpec, classified: DataFrame) -> None:
         """Set aside refused records (with reason) and unreadable files (whole, with reason)."""
         refused = classified.where(F.col("reason").isNotNull())
@@ -194,13 +200,17 @@ class Loader:
         return touched
 
     def load(self, files: DataFrame, spec: TableSpec, day: str | None = None,
-             initial_master: DataFrame | None = None, run: date | None = None) -> LoadResult:
-        """Load one spec: replace its table (or delta) and upsert into its master."""
+             initial_master: DataFrame | None = None, run: date | None = None,
+             has_files: bool | None = None) -> LoadResult:
+        """Load one spec: replace its table (or delta) and upsert into its master.
+
+        ``has_files`` saves a look at the files when the caller knows whether there are any.
+        """
         if day is not None:
             day_window(day)
         if spec.load_prefix is None:
             return LoadResult(spec.spec_name, False)
-        if not self.has_files(files, spec):
+        if not (self.has_files(files, spec) if has_files is None else has_files):
             log.info("no files under %s; %s left unchanged", spec.load_prefix, spec.table_name)
             return LoadResult(spec.spec_name, False)
         classified = self.stage_classified(files, spec, day if spec.filter_key else None)
@@ -257,6 +267,37 @@ class Loader:
         return out
 
 
+def import_folder(loader: Loader, drop_root: str, day: str | None = None) -> DataFrame:
+    """Load every spec from the real files below its source folder, and report what became of each file.
+
+    Each spec reads only its own folder of ``drop_root``. Result: ``table_name``, ``file_path`` below the drop
+    folder, ``records`` in the file (0 for an empty array, NULL when it is unreadable), and how many of them were
+    ``loaded`` and ``refused``. With ``day``, specs that have a filter_key load that day only, and ``records``
+    counts what the day's window left. Specs without a source folder are skipped.
+    """
+    reports = []
+    for spec in loader.specs.values():
+        if spec.load_prefix is None:
+            continue
+        taken = read_drop_folder(loader.spark, drop_root, spec.load_prefix, bodies=False).select("file_path")
+        report = taken.select(F.lit(spec.table_name).alias("table_name"), "file_path")
+        result = loader.load(read_drop_folder(loader.spark, drop_root, spec.load_prefix), spec, day,
+                             has_files=not taken.isEmpty())
+        if result.loaded:
+            is_record, refused = F.col("record_index").isNotNull(), F.col("reason").isNotNull()
+            counts = (loader.staged_classified(spec).groupBy("file_path")
+                      .agg(F.when(F.count(F.when(~is_record, 1)) == 0, F.count(F.lit(1))).alias("records"),
+                           F.count(F.when(~refused, 1)).alias("loaded"),
+                           F.count(F.when(is_record & refused, 1)).alias("refused"), F.lit(True).alias("_seen")))
+            report = (report.join(counts, "file_path", "left")
+                      .select("table_name", "file_path", F.when(F.col("_seen"), F.col("records")).otherwise(0).alias("records"),
+                              F.coalesce("loaded", F.lit(0)).alias("loaded"), F.coalesce("refused", F.lit(0)).alias("refused")))
+            reports.append(loader.store.kept(report, QUARANTINE_NS, f"report_{spec.table_name}"))
+    if not reports:
+        return loader.spark.createDataFrame([], "table_name string, file_path string, records long, loaded long, refused long")
+    return reduce(DataFrame.unionByName, reports)
+
+
 def backfill_by_day(loader: Loader, files: DataFrame, spec: TableSpec,
                     initial_master: DataFrame | None = None) -> list[str]:
     """Load each day of the spec's files separately, in ascending order.

@@ -157,24 +157,22 @@ def read_specs(spark: SparkSession, path: str) -> dict[str, TableSpec]:
     return specs_from_frame(spark.read.parquet(path))
 
 
-def load_spec_file(path: str) -> TableSpec:
-    """A spec from one YAML file; the spec name is the file name without extension."""
+def load_spec_dir(folder: str) -> dict[str, TableSpec]:
+    """Every ``*.yaml`` / ``*.yml`` spec of a folder, by spec name (the file's name without extension).
+
+    The folder may lie in any store that PyArrow can open. A missing folder raises.
+    """
     try:
         import yaml
     except ImportError as missing:
         raise RuntimeError("reading YAML specs needs the PyYAML package") from missing
-    from pathlib import Path
-    spec_path = Path(path)
-    with spec_path.open(encoding="utf-8") as handle:
-        return TableSpec.from_dict(spec_path.stem, yaml.safe_load(handle))
-
-
-def load_spec_dir(folder: str) -> dict[str, TableSpec]:
-    """Every ``*.yaml`` / ``*.yml`` spec of a folder, by spec name; a missing folder raises."""
-    from pathlib import Path
-    root = Path(folder)
-    if not root.is_dir():
-        raise FileNotFoundError(f"spec folder not found: {folder}")
-    files = sorted(list(root.glob("*.yaml")) + list(root.glob("*.yml")))
-    specs = [load_spec_file(str(f)) for f in files]
-    return {spec.spec_name: spec for spec in specs}
+    from pathlib import PurePosixPath
+    from pyarrow import fs
+    store, root = fs.FileSystem.from_uri(folder)
+    specs = {}
+    for entry in sorted(store.get_file_info(fs.FileSelector(root)), key=lambda e: e.path):
+        if entry.is_file and entry.extension in ("yaml", "yml"):
+            with store.open_input_stream(entry.path) as file:
+                name = PurePosixPath(entry.path).stem
+                specs[name] = TableSpec.from_dict(name, yaml.safe_load(file.read().decode()))
+    return specs

@@ -31,6 +31,14 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
+PARTITIONED_LOG_SCHEMA = T.StructType([
+    T.StructField("log_offset", T.LongType()),
+    T.StructField("log_partition", T.LongType()),
+    T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("value", T.StringType()),
+])
+
+
 def _parquet_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glob: str | None,
                     max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(schema)

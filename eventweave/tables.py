@@ -103,6 +103,11 @@ class TableStore:
             return self.read_master(namespace, table)
         raise FileNotFoundError(f"table {namespace}.{table} does not exist under {self.root}")
 
+    def kept(self, df: DataFrame, namespace: str, table: str) -> DataFrame:
+        """Write ``df`` as the table's new contents and return them read back."""
+        self.replace(df, namespace, table)
+        return self.read(namespace, table)
+
     # -- master tables ---------------------------------------------------
     def master_exists(self, namespace: str, table: str) -> bool:
         return self._exists(f"{self.location(namespace, table)}/_SUCCESS")
