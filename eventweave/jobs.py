@@ -4,7 +4,10 @@ Input tables: ``event_records`` (staged event history), ``raw_files`` (files of
 the drop area with their text), ``event_messages`` (the message log),
 ``organizations`` (staged organization snapshot) and ``table_specs``.
 Jobs that write tables do so in a fresh folder under the shared folder named by
-``spark.checkpoint.dir`` and return the resulting table read back.
+``spark.checkpoint.dir`` and return the resulting table read back. Loads take a
+``warehouse`` folder instead, whose tables outlive the run: the history given as
+input only starts a warehouse that has none, and later loads rewrite only the days
+they touch.
 """
 
 from __future__ import annotations
@@ -254,6 +257,11 @@ def org_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.org_snapshot_history(read_table(spark, data_dir, "org_snapshots"))
 
 
+def event_org_at_receipt(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every history row with the key of the organization that had its name when the event was received."""
+    return history.org_at_receipt(_events(spark, data_dir), read_table(spark, data_dir, "org_snapshots"))
+
+
 # -- raw files and conforming ---------------------------------------------------
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,8 +272,10 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "event_messages"))
 
 
-def _loader(spark: SparkSession, data_dir: str, job_name: str) -> tuple[loads.Loader, TableStore]:
-    store = TableStore(spark, new_run_dir(spark, job_name))
+def _loader(spark: SparkSession, data_dir: str, job_name: str,
+            warehouse: str | None = None) -> tuple[loads.Loader, TableStore]:
+    """A loader into ``warehouse``, a folder that keeps its tables from run to run, or into a fresh one."""
+    store = TableStore(spark, warehouse or new_run_dir(spark, job_name))
     return loads.Loader(spark, store, _specs(spark, data_dir)), store
 
 
@@ -334,18 +344,18 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_ops.union_all(_events(spark, data_dir), _delta_rows(spark, data_dir, loader))
 
 
-def delta_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def delta_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Upsert all event files as one delta into the history, rewriting only touched days."""
-    loader, _ = _loader(spark, data_dir, "delta_upsert")
+    loader, _ = _loader(spark, data_dir, "delta_upsert", warehouse)
     spec = loader.specs["raw_events"]
     loader.ensure_master(spec, _events(spark, data_dir))
     loader.upsert_into_master(spec, _written_delta(loader, _delta_rows(spark, data_dir, loader)))
     return loader.history(spec)
 
 
-def multi_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_file_upsert(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Upsert the event files in path order: for each received_at the last file wins."""
-    loader, _ = _loader(spark, data_dir, "multi_file_upsert")
+    loader, _ = _loader(spark, data_dir, "multi_file_upsert", warehouse)
     spec = loader.specs["raw_events"]
     winners = upsert_ops.last_file_wins(_delta_rows(spark, data_dir, loader), "received_at", loads.SOURCE_FILE)
     loader.ensure_master(spec, _events(spark, data_dir))
@@ -353,10 +363,10 @@ def multi_file_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.history(spec)
 
 
-def incremental_event_load(spark: SparkSession, data_dir: str, day: str = "2025-03-03") -> DataFrame:
+def incremental_event_load(spark: SparkSession, data_dir: str, day: str = "2025-03-03", warehouse: str | None = None) -> DataFrame:
     """Load one day of event files into the delta table and upsert it into the history."""
     day_window(day)
-    loader, _ = _loader(spark, data_dir, "incremental_event_load")
+    loader, _ = _loader(spark, data_dir, "incremental_event_load", warehouse)
     spec = loader.specs["raw_events"]
     loader.load(_files(spark, data_dir), spec, day, initial_master=_events(spark, data_dir))
     loader.ensure_master(spec, _events(spark, data_dir))
@@ -369,26 +379,26 @@ def _rebuild_fact(loader: loads.Loader) -> DataFrame:
     return loader.store.read("modelled", "fact_events")
 
 
-def batch_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_full_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Load all event and organization files, upsert events, rebuild the fact table."""
-    loader, _ = _loader(spark, data_dir, "batch_full_load")
+    loader, _ = _loader(spark, data_dir, "batch_full_load", warehouse)
     loader.import_sources(_files(spark, data_dir), None, {"raw_events": _events(spark, data_dir)})
     loader.ensure_master(loader.specs["raw_events"], _events(spark, data_dir))
     return _rebuild_fact(loader)
 
 
-def batch_day_load(spark: SparkSession, data_dir: str, day: str = "2025-03-03") -> DataFrame:
+def batch_day_load(spark: SparkSession, data_dir: str, day: str = "2025-03-03", warehouse: str | None = None) -> DataFrame:
     """Load one day of event files (organizations in full), upsert, rebuild the fact table."""
     day_window(day)
-    loader, _ = _loader(spark, data_dir, "batch_day_load")
+    loader, _ = _loader(spark, data_dir, "batch_day_load", warehouse)
     loader.import_sources(_files(spark, data_dir), day, {"raw_events": _events(spark, data_dir)})
     loader.ensure_master(loader.specs["raw_events"], _events(spark, data_dir))
     return _rebuild_fact(loader)
 
 
-def orgs_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def orgs_snapshot_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Replace the organization snapshot with all organization files (kept when there are none)."""
-    loader, store = _loader(spark, data_dir, "orgs_snapshot_refresh")
+    loader, store = _loader(spark, data_dir, "orgs_snapshot_refresh", warehouse)
     spec = loader.specs["raw_orgs"]
     result = loader.load(_files(spark, data_dir), spec)
     if not result.loaded:
@@ -396,9 +406,9 @@ def orgs_snapshot_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(spec.namespace, spec.table_name).select(*spec.column_names)
 
 
-def import_sources(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+def import_sources(spark: SparkSession, data_dir: str, day: str | None = None, warehouse: str | None = None) -> DataFrame:
     """Load every spec with a source folder and report the row count of each table written."""
-    loader, _ = _loader(spark, data_dir, "import_sources")
+    loader, _ = _loader(spark, data_dir, "import_sources", warehouse)
     loader.import_sources(_files(spark, data_dir), day, {"raw_events": _events(spark, data_dir)})
     return loader.table_sizes()
 
@@ -413,9 +423,9 @@ def drop_folder_import(spark: SparkSession, drop_root: str, spec_folder: str, wa
     return loads.import_folder(loads.Loader(spark, store, load_spec_dir(spec_folder)), drop_root, day)
 
 
-def day_by_day_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def day_by_day_backfill(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Backfill the history one day at a time, ascending; resumable per committed day."""
-    loader, _ = _loader(spark, data_dir, "day_by_day_backfill")
+    loader, _ = _loader(spark, data_dir, "day_by_day_backfill", warehouse)
     spec = loader.specs["raw_events"]
     loads.backfill_by_day(loader, _files(spark, data_dir), spec, _events(spark, data_dir))
     return loader.history(spec)

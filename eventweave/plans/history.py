@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from eventweave.functions.timestamps import timestamp_to_date
-from eventweave.plans.reports import DELETED, STATE_COLUMNS, latest_event
+from eventweave.plans.reports import DELETED, STATE_COLUMNS, latest_event, normalize_name
 
 
 def _states(events: DataFrame, *by: str) -> DataFrame:
@@ -88,3 +88,26 @@ def org_snapshot_history(snapshots: DataFrame) -> DataFrame:
     return starts.select("organization_key", "organization_name", F.col("delivered_at").alias("valid_from"),
                          F.lead("delivered_at").over(order).alias("valid_to"),
                          F.col("source_file").alias("from_file"), F.lead("source_file").over(order).alias("to_file"))
+
+
+def org_at_receipt(events: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Every event row with the key of the organization that carried its organization name when it was received.
+
+    Names match as in :func:`normalize_name`; of several organizations the smallest key counts. Periods are cut
+    into calendar months, so that the events of a very common name spread over as many groups, and each event
+    meets one row with the periods of its name and month. All that is later than the last change is one slice.
+    """
+    def month(time: Column) -> Column:
+        return F.year(time) * 12 + F.month(time)
+
+    periods = (org_snapshot_history(snapshots).where("valid_to is null or valid_from < valid_to")
+               .select(normalize_name(F.col("organization_name")).alias("_name"), "organization_key", "valid_from", "valid_to"))
+    after = (snapshots.agg(F.max(month(F.col("delivered_at")))).first()[0] or 0) + 1
+    until = F.coalesce(month(F.col("valid_to")), F.lit(after))
+    sliced = (periods.withColumn("_slice", F.explode(F.sequence(month(F.col("valid_from")), until)))
+              .groupBy("_name", "_slice").agg(F.collect_set(F.struct("organization_key", "valid_from", "valid_to")).alias("_periods")))
+    time = F.col("received_at")
+    fits = F.filter("_periods", lambda p: (p["valid_from"] <= time) & (p["valid_to"].isNull() | (time < p["valid_to"])))
+    return (events.withColumn("_name", normalize_name(F.col("organization_name")))
+            .withColumn("_slice", F.least(month(time), F.lit(after))).join(sliced, ["_name", "_slice"], "left")
+            .select(*events.columns, F.array_min(F.transform(fits, lambda p: p["organization_key"])).alias("organization_key")))

@@ -140,16 +140,22 @@ class Loader:
         return self.store.read(QUARANTINE_NS, f"load_{spec.table_name}")
 
     def write_quarantine(self, spec: TableSpec, classified: DataFrame) -> None:
-        """Set aside refused records (with reason) and unreadable files (whole, with reason)."""
-        refused = classified.where(F.col("reason").isNotNull())
-        self.store.append(refused.where(F.col("record_index").isNotNull())
-                          .select("file_path", "record_index", "reason")
-                          .withColumn("spec_name", F.lit(spec.spec_name)),
-                          QUARANTINE_NS, f"{spec.table_name}_records")
-        self.store.append(refused.where(F.col("record_index").isNull())
-                          .select("file_path", "arrived_at", "reason", "body")
-                          .withColumn("spec_name", F.lit(spec.spec_name)),
-                          QUARANTINE_NS, f"{spec.table_name}_files")
+        """Set aside refused records (with reason) and unreadable files (whole, with reason).
+
+        What an earlier load set aside stays, unless this load has read the same record or file again.
+        """
+        name = F.lit(spec.spec_name).alias("spec_name")
+        records, whole = classified.where("record_index is not null"), classified.where("record_index is null")
+        self._set_aside(records.where("reason is not null").select("file_path", "record_index", "reason", name),
+                        records, ["file_path", "record_index"], f"{spec.table_name}_records")
+        self._set_aside(whole.select("file_path", "arrived_at", "reason", "body", name), classified, ["file_path"],
+                        f"{spec.table_name}_files")
+
+    def _set_aside(self, refused: DataFrame, read: DataFrame, key: list[str], table: str) -> None:
+        if self.store.exists(QUARANTINE_NS, table):
+            before = self.store.read(QUARANTINE_NS, table).select(*refused.columns)
+            refused = refused.unionByName(before.join(read.select(*key).distinct(), key, "left_anti"))
+        self.store.replace(refused, QUARANTINE_NS, table)
 
     def ensure_master(self, spec: TableSpec, initial: DataFrame | None = None) -> None:
         """Create the master table on first use: from ``initial`` rows, or empty."""

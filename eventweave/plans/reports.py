@@ -71,9 +71,13 @@ def events_by_type_and_day(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events"), F.count_distinct("id").alias("users")))
 
 
+#: Letters that fold to another lower-case letter when case does not matter, and what they fold to.
+FOLDED = ("µſςϐϑϕϖϰϱϵẛ\u1fbe", "μsσβθφπκρεṡι")
+
+
 def normalize_name(name: Column) -> Column:
-    """Name for matching: outer white space removed, lower-cased."""
-    return F.lower(F.regexp_replace(name, r"^[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]+|[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]+$", ""))
+    """Name for matching: outer white space removed, case folded letter by letter."""
+    return F.translate(F.lower(F.regexp_replace(name, r"^[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]+|[\s\x{0B}\x{1C}-\x{1F}\x{85}\p{Z}]+$", "")), *FOLDED)
 
 
 def org_keys_by_name(orgs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import json
 from datetime import datetime
 from pathlib import Path
 
+from eventweave import jobs
 from eventweave.plans import model
 from eventweave.plans.loads import Loader, load_by_month
 from eventweave.spec import ColumnSpec, TableSpec
@@ -44,3 +45,30 @@ def test_runs_add_up_and_a_repeated_call_changes_nothing(spark, scratch):
     after_january = {p.name for p in day_one.iterdir()}
     run(january, february)
     assert {p.name for p in day_one.iterdir()} == after_january
+
+
+def test_a_repeated_load_sets_nothing_aside_twice(spark, scratch):
+    def load(*files) -> list:
+        frame = spark.createDataFrame(files, "file_path string, arrived_at timestamp_ntz, body string")
+        store = TableStore(spark, scratch)
+        Loader(spark, store, {"visits": SPEC}).load(frame, SPEC)
+        kept = [store.read("quarantine", f"visits_delta_{part}") for part in ("records", "files")]
+        return [sorted(r["file_path"] for r in rows.collect()) for rows in kept]
+
+    march = arrival(3, ("a", "2025-03-01 10:00:00"), ("b", "2025-02-30 10:00:00"), ("x" * 60, "2025-03-02 10:00:00"))
+    cut = ("visits/cut.json", datetime(2025, 3, 9), "[{")
+    april = arrival(4, ("c", "no time"))
+    assert load(march, cut) == [["visits/3.json"] * 2, ["visits/cut.json"]]
+    assert load(march, cut) == [["visits/3.json"] * 2, ["visits/cut.json"]]
+    assert load(april) == [["visits/3.json"] * 2 + ["visits/4.json"], ["visits/cut.json"]]
+    mended = ("visits/cut.json", datetime(2025, 3, 9), json.dumps([{"id": "d", "received_at": None}]))
+    assert load(mended) == [["visits/3.json"] * 2 + ["visits/4.json"], []]
+
+
+def test_load_jobs_go_on_with_the_history_of_a_warehouse(spark, small_dir, scratch):
+    first = jobs.delta_upsert(spark, small_dir, warehouse=scratch).count()
+    before = {p: p.stat().st_mtime_ns for p in Path(scratch).glob("*/raw_events/*/*.parquet")}
+    day = jobs.incremental_event_load(spark, small_dir, "2025-03-03", warehouse=scratch)
+    assert day.count() >= first > 0
+    changed = {p.parent.name for p, time in before.items() if not p.exists() or p.stat().st_mtime_ns != time}
+    assert changed <= {f"upsert_partition=2025-03-0{d}" for d in (3, 4)} | {"upsert_partition=__HIVE_DEFAULT_PARTITION__"}

@@ -83,6 +83,8 @@ def mini_dir(spark, small_dir):
     frame = spark.createDataFrame(messages, "message_id long, published_at timestamp_ntz, source_file string, "
                                   "value string")
     frame.write.parquet(f"{folder}/event_messages.parquet")
+    frame.select(F.col("message_id").alias("log_offset"), (F.col("message_id") % 2).alias("log_partition"), F.lit("a").alias("segment"),
+                 "published_at", "value").write.parquet(f"{folder}/message_log.parquet")
     log = f"{folder}/message_log"
     for part in range(3):
         frame.where(F.col("message_id") % 3 == part).coalesce(1).write.mode("append").parquet(log)
@@ -97,7 +99,7 @@ SQL = {p.stem: p for sub in ("plans", "operators", "sources", "streaming")
                                   "batch_day_load", "delta_upsert", "multi_file_upsert", "conform_to_spec",
                                   "json_scan", "prefix_scan", "malformed_file_quarantine",
                                   "orgs_snapshot_refresh", "import_sources", "fact_refresh_touched_days",
-                                  "stream_consume", "stream_daily_counts", "stream_fact_events",
+                                  "stream_consume", "stream_micro_batch_commits", "stream_daily_counts", "stream_fact_events",
                                   "stream_user_sessions", "stream_dedup_messages", "stream_late_arrivals",
                                   "message_quarantine", "project_fields", "parse_timestamp", "json_decode"])
 def test_mini_folder_matches_reference_sql(spark, mini_dir, name):
