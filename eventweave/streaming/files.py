@@ -13,36 +13,13 @@ from pyspark.sql.streaming import StreamingQuery
 from eventweave.functions.json import reencode_records
 from eventweave.sources.raw_files import EVENT_FIELDS, files_under, record_count, scan_records
 from eventweave.sources.tables import spread
-from eventweave.streaming.sinks import BATCH, write_batch
+from eventweave.streaming.archive import archive_files
+from eventweave.streaming.sinks import BATCH, write_batch, write_whole
 
 
-def move_files(paths: list[str], root: str, archive_dir: str, spark) -> list[str]:
-    """Move files ``<root>/<path>`` to ``<archive_dir>/<path>``; returns the paths moved.
-
-    Runs on the driver through the Hadoop file system, like Spark's own source
-    clean-up; the list is one micro-batch's files, bounded by the trigger. A
-    file that is already gone (moved by an earlier attempt) is skipped.
-    """
-    jvm = spark._jvm
-    fs = jvm.org.apache.hadoop.fs.Path(root).getFileSystem(spark._jsc.hadoopConfiguration())
-    made, moved = set(), []
-    for path in paths:
-        target = f"{archive_dir.rstrip('/')}/{path}"
-        parent = target.rpartition("/")[0]
-        if parent not in made:
-            fs.mkdirs(jvm.org.apache.hadoop.fs.Path(parent))
-            made.add(parent)
-        if fs.rename(jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{path}"), jvm.org.apache.hadoop.fs.Path(target)):
-            moved.append(path)
-    return moved
-
-
-def _committed(spark, folder: str) -> bool:
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    return bool(path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(path))
-
 WATCHED_PREFIX = "events"
 LOG_SCHEMA = "file_path string, record_index int, value string, published_at timestamp_ntz, batch_id long"
+TAKEN_SCHEMA = "file_path string, arrived_at timestamp_ntz, records long, batch_id long"
 
 
 def taken_files(arrivals: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
@@ -73,30 +50,20 @@ def messages_of(arrivals: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
         "file_path", F.col("record_index").cast("int").alias("record_index"), "value", "arrived_at")
 
 
-def unreadable_report(arrivals: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFrame:
-    """Watched files that yield no message because their body is not readable."""
-    return (record_count(files_under(arrivals, prefix)).where(F.col("records").isNull())
-            .select("file_path", "arrived_at"))
-
-
-def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoint: str,
+def start_publisher(arrivals: DataFrame, log_dir: str, taken_dir: str, checkpoint: str,
                     prefix: str = WATCHED_PREFIX, archive_dir: str | None = None,
                     drop_root: str | None = None, max_messages_per_file: int | None = None,
                     **trigger) -> StreamingQuery:
     """Publish every record of arriving files to the message log folder.
 
-    Each micro-batch writes its messages to its own folder ``batch_id=N`` of
-    the log, which appears when the write commits. A replayed batch whose folder
-    has already committed is not written again, so consumers reading the log
-    as a stream see each message exactly once. Unreadable files are reported
-    alongside.
+    Each micro-batch first notes the watched files it took in ``taken_dir``, with the ``records`` of each (NULL
+    when the file is unreadable). Its messages then appear on the log as one folder ``batch_id=N``, whole or not
+    at all. A batch that is repeated after a failure finds that folder and writes nothing, so consumers reading
+    the log as a stream see each message exactly once.
 
-    With ``archive_dir``, the batch's watched files are then moved from
-    ``drop_root`` to the archive, keeping their path (``file_path`` is relative
-    to the drop root), and recorded in ``<archive_dir>_moved``. Moving only after
-    the log has committed means a file leaves the drop folder only once its
-    messages are durable; a replay of that batch finds its log folder committed
-    and writes nothing, and a file already moved is skipped.
+    With ``archive_dir``, executors then move the noted files from ``drop_root`` to the archive, keeping their path
+    (``file_path`` is relative to the drop root), and ``<archive_dir>_moved`` records them. A file therefore leaves
+    the drop folder only once its messages are durable, and a repeated batch moves what the first attempt left.
 
     ``max_messages_per_file`` caps the messages in each log file; a consumer
     taking one file per trigger then commits at most that many messages per
@@ -105,24 +72,22 @@ def start_publisher(arrivals: DataFrame, log_dir: str, report_dir: str, checkpoi
     spark = arrivals.sparkSession
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        target = f"{log_dir.rstrip('/')}/{BATCH}={batch_id}"
-        batch = spread(batch).persist()
-        try:
-            if not _committed(spark, target):
-                messages = (messages_of(batch, prefix).withColumn("published_at", F.col("arrived_at"))
-                            .drop("arrived_at"))
-                write_batch(unreadable_report(batch, prefix), report_dir, batch_id)
+        def write(target: str) -> None:
+            watched = spread(files_under(batch, prefix)).persist()
+            try:
+                write_batch(record_count(watched).select("file_path", "arrived_at", "records"), taken_dir, batch_id)
+                messages = messages_of(watched, prefix).withColumnRenamed("arrived_at", "published_at")
                 writer = messages.sortWithinPartitions("file_path", "record_index").write.mode("overwrite")
                 if max_messages_per_file:
                     writer = writer.option("maxRecordsPerFile", max_messages_per_file)
                 writer.parquet(target)
-            if archive_dir:
-                watched = files_under(batch, prefix).select("file_path").distinct()
-                moved = move_files([r[0] for r in watched.collect()], drop_root, archive_dir, spark)
-                write_batch(spark.createDataFrame([(p,) for p in moved], "file_path string"),
-                            f"{archive_dir.rstrip('/')}_moved", batch_id)
-        finally:
-            batch.unpersist()
+            finally:
+                watched.unpersist()
+
+        write_whole(spark, log_dir, batch_id, write)
+        if archive_dir:
+            taken = spark.read.schema(TAKEN_SCHEMA).parquet(taken_dir).where(F.col(BATCH) == batch_id)
+            write_batch(archive_files(taken, drop_root, archive_dir, batch_id), f"{archive_dir.rstrip('/')}_moved", batch_id)
 
     return (arrivals.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

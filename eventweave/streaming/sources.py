@@ -2,10 +2,7 @@
 
 * An arrival log of the drop area (``file_path``, ``arrived_at``, ``body``)
   stored as Parquet files; every new Parquet file is a new set of arrivals.
-  This form takes every file name, including names Spark's file source treats
-  as hidden (leading ``_`` or ``.``).
-* A watched folder of JSON files, read with Spark's file source: one row per
-  file (``wholetext``), any depth, ``*.json`` only.
+  (Files of a watched folder come from :mod:`eventweave.sources.drop_folder`.)
 * The message log (``message_id``, ``published_at``, ``source_file``,
   ``value``) stored as Parquet files.
 
@@ -15,7 +12,7 @@ restarted query takes each file or message exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, types as T
 
 ARRIVAL_SCHEMA = T.StructType([
     T.StructField("file_path", T.StringType()),
@@ -74,34 +71,3 @@ def message_log_stream(spark: SparkSession, folder: str, file_glob: str | None =
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages from a message log folder."""
     return _parquet_stream(spark, folder, MESSAGE_SCHEMA, file_glob, max_files_per_trigger)
-
-
-def watched_folder_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                          path_prefix: str = "") -> DataFrame:
-    """Arrivals from a watched folder of JSON files: (file_path, arrived_at, body, source_uri).
-
-    ``file_path`` is ``path_prefix`` followed by the path below ``root`` (so a
-    folder watched at ``<drop>/events`` reports ``events/...`` paths);
-    ``arrived_at`` is the file's modification time and ``source_uri`` its full
-    location. Files already present when the query first starts are taken
-    too. A file that has disappeared by the time a replayed batch reads it
-    (because it was archived) is skipped.
-    """
-    reader = (spark.readStream.option("recursiveFileLookup", "true")
-              .option("ignoreMissingFiles", "true"))
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(root, wholetext=True, pathGlobFilter="*.json")
-    relative = relative_path(F.col("_metadata.file_path"), root)
-    path = F.concat(F.lit(path_prefix.rstrip("/") + "/"), relative) if path_prefix else relative
-    return raw.select(path.alias("file_path"),
-                      F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
-                      F.col("value").alias("body"),
-                      F.col("_metadata.file_path").alias("source_uri"))
-
-
-def relative_path(full_path, root: str):
-    """Path of a file below ``root``, whatever URI scheme the listing reports."""
-    bare_root = root.split(":", 1)[1] if root.startswith(("file:", "hdfs:", "s3a:", "gs:", "abfss:")) else root
-    bare_root = bare_root.strip("/")
-    return F.regexp_extract(full_path, r"^(?:[a-z0-9]+:)?/*(?:[^/]*@?[^/]*/)??\Q" + bare_root + r"\E/(.*)$", 1)
