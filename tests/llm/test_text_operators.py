@@ -231,6 +231,34 @@ def test_repeated_passages(documents, odd_texts):
     assert {r["doc_id"] for r in found if r["removed_words"]} == {1, 2, 3}
 
 
+def test_short_passages_in_the_middle_of_lines_are_covered(documents):
+    """Against the planted truth: passages of 51 to 60 words, each in two documents of one line."""
+    texts, planted = [], {}
+    for k in range(300):
+        shared = prose(10_000 + k, 51 + k % 10)
+        for seed in (2 * k, 2 * k + 1):
+            before = prose(20_000 + seed, 20 + seed % 37) + " "
+            planted[len(texts)] = (len(before), len(before) + len(shared))
+            texts.append(f"{before}{shared} {prose(30_000 + seed, 40)}")
+    covered = dict.fromkeys(planted, 0)
+    outside = 0
+    for r in repeated_passages(documents(texts)).collect():
+        first, last = planted[r["doc_id"]]
+        both = max(0, min(last, r["start"] + r["length"]) - max(first, r["start"]))
+        covered[r["doc_id"]] += both
+        outside += r["length"] - both
+    found = [i for i, n in covered.items() if n]
+    assert len(found) >= 0.99 * len(planted)
+    assert sum(covered.values()) >= 0.95 * sum(b - a for a, b in planted.values())
+    assert outside <= 0.01 * sum(covered.values())
+
+
+def test_passages_of_rows_without_an_id_are_left_out(documents):
+    docs = documents([prose(1, 80)] * 3).selectExpr("nullif(doc_id, 1) as doc_id", "text", "'x' as class", "1 as run")
+    found = repeated_passages(docs).collect()
+    assert sorted((r["doc_id"], r["words"], r["removed_words"]) for r in found) == [(0, 80, 0), (2, 80, 80)]
+
+
 @pytest.mark.parametrize("batches", [1, 4])
 def test_repeated_strings_match_brute_force(documents, batches):
     shared, size = prose(600, 30), 50
