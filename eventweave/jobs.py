@@ -26,6 +26,7 @@ from eventweave.sources import raw_files as rf
 from eventweave.session import new_run_dir, shared_dir
 from eventweave.sources.tables import read_table, spread, table_path
 from eventweave.spec import TableSpec, load_spec_dir, specs_from_frame
+from eventweave.streaming import engagement
 from eventweave.streaming import files as stream_files
 from eventweave.streaming import messages as stream_msgs
 from eventweave.streaming import sources as streams_src
@@ -616,6 +617,15 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_msgs.current_sessions(spark, path)
 
 
+def session_stats_by_org(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions, their median length and their events for each organization and day, from the partitioned log."""
+    run = new_run_dir(spark, "session_stats_by_org")
+    log = streams_src.table_stream(spark, table_path(data_dir, "message_log"), streams_src.PARTITIONED_LOG_SCHEMA)
+    run_to_completion(engagement.start_activity(log, _specs(spark, data_dir)["raw_events_stream"], f"{run}/activity",
+                                                f"{run}/checkpoint"))
+    return engagement.session_stats(engagement.org_sessions(spark, f"{run}/activity"))
+
+
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """First message (smallest id) of every distinct body on the log."""
     run = new_run_dir(spark, "stream_dedup_messages")

@@ -193,21 +193,23 @@ def time_to_deletion_stats(events: DataFrame) -> DataFrame:
 def value_at_rank(rows: DataFrame, group: str, value: str, rank) -> DataFrame:
     """Exact value at a 1-based rank (an expression of ``_n``, the group size) within each group.
 
-    Distributed order statistics: values are first counted by whole numbers, which
-    tells in which unit range of a group the wanted rank lies; only the rows of that
-    range are then ranked. Returns (group, value); NULL is a group of its own.
+    Distributed order statistics: equal values are counted first, then whole numbers, which
+    tells in which unit range of a group the wanted rank lies; only the distinct values of that
+    range are then put in order. Returns (group, value); NULL is a group of its own.
     """
-    units = rows.select(group, value, F.floor(value).alias("_unit")).where(F.col(value).isNotNull())
+    counted = (rows.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_k"))
+               .withColumn("_unit", F.floor(value)))
     w = Window.partitionBy(group).orderBy("_unit")
-    target = (units.groupBy(group, "_unit").agg(F.count(F.lit(1)).alias("_c"))
+    target = (counted.groupBy(group, "_unit").agg(F.sum("_k").alias("_c"))
               .withColumn("_offset", F.sum("_c").over(w) - F.col("_c"))
               .withColumn("_n", F.sum("_c").over(Window.partitionBy(group)))
               .withColumn("_wanted", rank - F.col("_offset"))
               .where((F.col("_wanted") > 0) & (F.col("_wanted") <= F.col("_c")))
               .select(F.col(group).alias("_g"), F.col("_unit").alias("_u"), "_wanted"))
-    near = units.join(target, units[group].eqNullSafe(target["_g"]) & (units["_unit"] == target["_u"]))
-    return (near.withColumn("_r", F.row_number().over(Window.partitionBy(group).orderBy(value)))
-            .where(F.col("_r") == F.col("_wanted")).select(group, value))
+    near = counted.join(target, counted[group].eqNullSafe(target["_g"]) & (counted["_unit"] == target["_u"]))
+    return (near.withColumn("_upto", F.sum("_k").over(Window.partitionBy(group).orderBy(value)))
+            .where((F.col("_upto") >= F.col("_wanted")) & (F.col("_upto") - F.col("_k") < F.col("_wanted")))
+            .select(group, value))
 
 
 def top_orgs_by_unique_users(events: DataFrame, top: int = 5, buckets: int = 64) -> DataFrame:
