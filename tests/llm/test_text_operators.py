@@ -285,6 +285,17 @@ def test_shards_are_even_and_gapless(documents, odd_texts):
     assert shard_by_bytes(documents(texts).where("false")).isEmpty()
 
 
+def test_equal_texts_share_a_shard_unless_they_overfill_a_range(documents):
+    copies = [1 + i % 4 for i in range(700)]
+    texts = [prose(i, 5 + i % 30) for i, n in enumerate(copies) for _ in range(n)] + ["a very common text"] * 3000
+    rows = shard_by_bytes(documents(texts), shards=8).toPandas()
+    rows["text"] = [texts[i] for i in rows["doc_id"]]
+    shards = rows.groupby("text")["shard"].nunique()
+    assert shards.pop("a very common text") > 1 and shards.max() == 1
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() - sizes.min() < 0.1 * sizes.mean()
+
+
 def test_packed_pieces_give_back_every_document(documents, odd_texts):
     import zlib
     texts = [*odd_texts, "ab\x1ccd", "a \x1d b\x1e\x1f\xa0c\x85d", *(prose(i, 10 * i) for i in range(60))]
