@@ -107,8 +107,9 @@ class SuffixIndexFamily:
         if not last:
             name, new = self._keep(new, "index")
         rows = new.withColumn("new", F.lit(True))
+        # A salted suffix never meets another batch, so the levels are read without theirs.
         for _, _, level in self.levels:
-            rows = rows.unionAll(level.withColumn("new", F.lit(False)))
+            rows = rows.unionAll(level.where("salt = 0").withColumn("new", F.lit(False)))
         by_anchor = Window.partitionBy("anchor", "salt")
         by_stretch = Window.partitionBy("anchor", "salt", "stretch")
         found = (rows.withColumn("equal", F.sum("copies").over(by_stretch))
@@ -127,7 +128,8 @@ class SuffixIndexFamily:
     def _merge(self) -> None:
         while len(self.levels) > 1 and self.levels[-1][0] >= self.levels[-2][0]:
             (n, old, a), (m, older, b) = self.levels.pop(), self.levels.pop()
-            self.levels.append((n + m, *self._keep(a.unionAll(b).repartition("anchor", "salt").sortWithinPartitions("anchor"), "index")))
+            merged = a.unionAll(b).where("salt = 0").repartition("anchor").sortWithinPartitions("anchor")
+            self.levels.append((n + m, *self._keep(merged, "index")))
             self.work.drop(old, older)
 
 
@@ -193,7 +195,7 @@ def _whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 200,
-                            batches: int = 2) -> DataFrame:
+                            batches: int = 4) -> DataFrame:
     """One row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256``.
 
     Removes every byte that lies in a string of ``size`` bytes of UTF-8 which also starts anywhere else, in

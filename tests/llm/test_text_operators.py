@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from eventweave.llm import suffix_dedup
 from eventweave.llm.decontamination import BenchmarkIndex, benchmark_leaks, closest_end
 from eventweave.llm.exact_dedup import exact_duplicates
 from eventweave.llm.language_id import learn_languages, predict_language, suffix_automaton
@@ -275,6 +276,18 @@ def test_repeated_strings_match_brute_force(documents, batches):
     assert {tuple(r) for r in remove_repeated_strings(documents(texts), size=size, batches=batches).collect()} == expected
 
 
+def test_indexes_of_earlier_batches_are_merged(documents, monkeypatch):
+    merged, merge = [], suffix_dedup.SuffixIndexFamily._merge
+
+    def watched(family):
+        merge(family)
+        merged.append([batches for batches, _, _ in family.levels])
+
+    monkeypatch.setattr(suffix_dedup.SuffixIndexFamily, "_merge", watched)
+    remove_repeated_strings(documents([prose(1, 90)] * 4)).collect()
+    assert merged == [[1], [2], [2, 1]]
+
+
 def test_shards_are_even_and_gapless(documents, odd_texts):
     texts = [prose(i, i % 50) for i in range(900)] + ["same text"] * 500 + odd_texts[:5]
     rows = shard_by_bytes(documents(texts), shards=8).toPandas()
