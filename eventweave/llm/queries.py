@@ -41,7 +41,9 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, learned from the labels of two thirds of the labelled ones."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = in_fold(F.col("doc_id"), 3, 1)
-    labelled = docs.select("doc_id", "text").join(labels.where(~held_out).select("doc_id", "toxic"), "doc_id")
+    # Labels grow with the documents, so they are never sent whole to every executor.
+    known = labels.where(~held_out).select("doc_id", "toxic").hint("merge")
+    labelled = docs.select("doc_id", "text").join(known, "doc_id")
     scored = docs.select("doc_id", held_out.alias("held_out"),
                          toxicity_score(F.col("text"), learn_toxicity(labelled)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))

@@ -13,12 +13,12 @@ import math
 import re
 from dataclasses import dataclass, field
 from functools import cached_property
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from eventweave.llm.samples import draw
 from eventweave.llm.working import WorkTables
 
 #: Letters that a sign can stand for.
@@ -141,70 +141,83 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     return 1 / (1 + F.exp(-(F.lit(model.offset) + F.lit(model.slope) * _weight(text, model))))
 
 
-def _trigram_costs(words: dict[str, float]) -> tuple[dict[str, float], float]:
-    pairs: dict[str, float] = {}
-    triples: dict[str, float] = {}
-    for word, count in words.items():
+def _trigram_costs(words: DataFrame, weights: dict[str, float]) -> tuple[dict[str, float], float]:
+    """Costs of letter trigrams, counted over all of ``words`` (``word``, ``all``).
+
+    Readings only differ in letters that a sign can stand for, and only the lexicon's words matter. So trigrams with
+    letters beyond these and a to z stay out, which bounds the model whatever scripts the texts are written in.
+    """
+    letters = "".join(sorted({*ascii_lowercase, *"".join(LOOK_ALIKES.values()), *"".join(weights)}))
+    padded = words.select("all", F.concat(F.lit("  "), "word", F.lit(" ")).alias("padded"))
+    counted = (padded.select("all", "padded", F.explode(F.sequence(F.lit(1), F.length("padded") - 2)).alias("at"))
+               .groupBy(F.substr("padded", "at", F.lit(3)).alias("triple")).agg(F.sum("all").alias("times"))
+               .withColumn("after_pair", F.sum("times").over(Window.partitionBy(F.substring("triple", 1, 2))))
+               .where(F.col("triple").rlike(f"^[ {letters}]+$")).collect())
+    triples = {r["triple"]: float(r["times"]) for r in counted}
+    pairs = {r["triple"][:2]: float(r["after_pair"]) for r in counted}
+    # The model of letters has to know the lexicon's words well, though ordinary text seldom has them.
+    boost = 0.2 * (words.agg(F.sum("all")).first()[0] or 0) / max(1, len(weights))
+    for word in weights:
         padded = f"  {word} "
         for i in range(len(word) + 1):
-            triples[padded[i:i + 3]] = triples.get(padded[i:i + 3], 0) + count
-            pairs[padded[i:i + 2]] = pairs.get(padded[i:i + 2], 0) + count
+            triples[padded[i:i + 3]] = triples.get(padded[i:i + 3], 0) + boost
+            pairs[padded[i:i + 2]] = pairs.get(padded[i:i + 2], 0) + boost
     return {t: -math.log((n + 0.1) / (pairs[t[:2]] + 3)) for t, n in triples.items()}, 8.0
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Offset and slope by Newton steps, with a little shrinkage so that separable samples converge."""
-    design, beta = np.column_stack([np.ones(len(x)), x]), np.zeros(2)
+def _logistic(points: DataFrame) -> tuple[float, float]:
+    """Offset and slope for ``points`` (``x``, ``label``, ``times``) by Newton steps, each one pass of sums.
+
+    A little shrinkage makes separable points converge.
+    """
+    beta = np.zeros(2)
     for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ beta, -30, 30)))
-        hessian = (design * (p * (1 - p))[:, None]).T @ design + 0.01 * np.eye(2)
-        step = np.linalg.solve(hessian, design.T @ (y - p) - 0.01 * beta)
+        x, n = F.col("x"), F.col("times")
+        p = 1 / (1 + F.exp(-F.greatest(F.lit(-30.0), F.least(F.lit(30.0), float(beta[0]) + float(beta[1]) * x))))
+        error, spread = n * (F.col("label") - p), n * p * (1 - p)
+        e, ex, s, sx, sxx = points.agg(*map(F.sum, (error, error * x, spread, spread * x, spread * x * x))).first()
+        hessian = np.array([[s, sx], [sx, sxx]]) + 0.01 * np.eye(2)
+        step = np.linalg.solve(hessian, np.array([e, ex]) - 0.01 * beta)
         beta += step
         if abs(step).max() < 1e-6:
             break
-    return float(beta[0]), max(0.0, float(beta[1]))
+    # Sums of the same numbers differ in their last digits from run to run.
+    return round(float(beta[0]), 6), round(max(0.0, float(beta[1])), 6)
 
 
-def learn_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
-                   max_rows: int = 8000, lexicon_size: int = 300, common_words: int = 20_000) -> ToxicityModel:
-    """Fits the model on at most ``max_rows`` labelled rows, drawn by a hash of the id.
+def learn_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str = "toxic",
+                   lexicon_size: int = 300) -> ToxicityModel:
+    """Fits the model on all labelled rows; Spark counts, and only the model reaches the driver.
 
-    Rows without a label are ignored; equal texts of the sample count once. A word enters the lexicon when
-    it is in at least 5 toxic texts and at least five times as frequent there as in others, beyond what
-    chance gives (log-likelihood ratio over 25). Without toxic rows every text scores low.
+    Rows without a label are ignored; equal texts count once. A word enters the lexicon when it is in at least
+    5 toxic texts and at least five times as frequent there as in others, beyond what chance gives
+    (log-likelihood ratio over 25). Without toxic rows every text scores low.
     """
-    spark = labelled.sparkSession
-    rows = labelled.where(F.col(label_col).isNotNull())
-    ids = rows.select(F.col(id_col).alias("id"), draw(F.col(id_col), 3).alias("draw")).orderBy("draw").limit(max_rows)
-    work = WorkTables(spark, "toxicity")
-    sample = work.keep(rows.join(ids, rows[id_col] == ids["id"], "left_semi")
-                       .select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
-                               (F.col(label_col) > 0).cast("int").alias("label"))
-                       .groupBy("text").agg(F.max("label").alias("label")), "sample")
-    totals = sample.agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).first()
+    work = WorkTables(labelled.sparkSession, "toxicity")
+    texts = work.keep(labelled.where(F.col(label_col).isNotNull())
+                      .select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),
+                              (F.col(label_col) > 0).cast("int").alias("label"))
+                      .groupBy("text").agg(F.max("label").alias("label")), "texts")
+    totals = texts.agg(F.sum("label").alias("toxic"), F.count("*").alias("all")).first()
     toxic, clean = totals["toxic"] or 0, (totals["all"] or 0) - (totals["toxic"] or 0)
+    if not toxic or not clean:
+        return ToxicityModel({}, {}, 8.0)
     letters_only = F.regexp_replace(F.lower("text"), r"[^\p{L}\s]+", "")
-    counts = work.keep(sample.select("label", F.explode(F.array_distinct(F.split(letters_only, r"\s+"))).alias("word"))
+    counts = work.keep(texts.select("label", F.explode(F.array_distinct(F.split(letters_only, r"\s+"))).alias("word"))
                        .where((F.length("word") > 0) & (F.length("word") <= LONGEST_DISGUISED))
                        .groupBy("word").agg(F.sum("label").alias("toxic"), F.count("*").alias("all")), "words")
-    common = {r["word"]: float(r["all"]) for r in counts.orderBy(F.desc("all"), "word").limit(common_words).collect()}
-    weights: dict[str, float] = {}
-    if toxic and clean:
-        share = toxic / (toxic + clean)
-        a, n = F.col("toxic").cast("double"), F.col("all").cast("double")
-        part = lambda k, p: F.when(k > 0, k * F.log(k / (n * p))).otherwise(0.0)
-        strength = 2 * (part(a, share) + part(n - a, 1 - share))
-        weight = F.log((a + 0.1) / (toxic + 0.2)) - F.log((n - a + 0.1) / (clean + 0.2))
-        chosen = (counts.withColumn("weight", weight).withColumn("strength", strength)
-                  .where((a >= 5) & (F.col("weight") > math.log(5)) & (F.col("strength") > 25))
-                  .orderBy(F.desc("strength"), "word").limit(lexicon_size).collect())
-        weights = {r["word"]: r["weight"] for r in chosen}
-    # The model of letters has to know the lexicon's words well, though ordinary text seldom has them.
-    boost = 0.2 * sum(common.values()) / max(1, len(weights))
-    trigrams, rare = _trigram_costs({w: common.get(w, 0.0) + boost * (w in weights) for w in {*common, *weights}})
-    model = ToxicityModel(weights, trigrams, rare)
+    share = toxic / (toxic + clean)
+    a, n = F.col("toxic").cast("double"), F.col("all").cast("double")
+    part = lambda k, p: F.when(k > 0, k * F.log(k / (n * p))).otherwise(0.0)
+    strength = 2 * (part(a, share) + part(n - a, 1 - share))
+    weight = F.log((a + 0.1) / (toxic + 0.2)) - F.log((n - a + 0.1) / (clean + 0.2))
+    chosen = (counts.withColumn("weight", weight).withColumn("strength", strength)
+              .where((a >= 5) & (F.col("weight") > math.log(5)) & (F.col("strength") > 25))
+              .orderBy(F.desc("strength"), "word").limit(lexicon_size).collect())
+    weights = {r["word"]: r["weight"] for r in chosen}
     if not weights:
-        return model
-    points = sample.select(_weight(F.col("text"), model).alias("x"), "label").toPandas()
-    offset, slope = _logistic(points["x"].to_numpy(float), points["label"].to_numpy(float))
-    return ToxicityModel(weights, trigrams, rare, offset, slope)
+        return ToxicityModel({}, {}, 8.0)
+    trigrams, rare = _trigram_costs(counts, weights)
+    weighed = texts.select(_weight(F.col("text"), ToxicityModel(weights, trigrams, rare)).alias("x"), "label")
+    points = work.keep(weighed.groupBy("x", "label").agg(F.count("*").alias("times")), "points")
+    return ToxicityModel(weights, trigrams, rare, *_logistic(points))

@@ -117,6 +117,14 @@ def test_toxic_words_behind_disguises(spark, documents, odd_texts):
     assert odd.where("s is null or s >= 0.7").isEmpty()
 
 
+def test_toxic_words_are_learned_from_every_labelled_row(spark):
+    # Made-up labels: one row in 2,000 is toxic, and its word is in no other.
+    rows = spark.range(12_000).selectExpr("id as doc_id", "int(id % 2000 = 7) as toxic",
+                                          "concat('plain text ', id, if(id % 2000 = 7, ' moron', '')) as text")
+    assert set(learn_toxicity(rows.where("doc_id != 7")).weights) == {"moron"}
+    assert not learn_toxicity(rows.where("doc_id > 2007")).weights
+
+
 def test_lattice_sums_all_ways_to_cut_a_word():
     weights = {b" a": -1.0, b" ab": -2.0, b"b": -1.5, b"bc": -2.5, b"c": -1.0}
     def cuts(rest):
