@@ -20,34 +20,42 @@ def _timed(events: DataFrame) -> DataFrame:
             .withColumn("day", timestamp_to_date(F.col("received_at"))))
 
 
-def _beside(rows: DataFrame, value: Column, forward: bool) -> DataFrame:
+def _beside(rows: DataFrame, value: Column, forward: bool, by: list[str]) -> DataFrame:
     """Adds ``_beside``: ``value`` of the id's next (or previous) row in ``received_at`` order.
 
-    A user with a very long history is not ordered in one task: rows are ordered
-    within each day, and a table with one row per id and day carries the value
-    across midnight. ``value`` must not be NULL; NULL means that no row follows.
+    Rows are ordered within each group of ``by``: the id, or the id and a ``slice`` of its time. Then a table with
+    one row per slice carries the value from one to the next. ``value`` must not be NULL; NULL means that no row
+    follows.
     """
-    time = F.col("received_at")
-    nearest = F.min_by if forward else F.max_by
-    in_day = Window.partitionBy("id", "day").orderBy(time.desc() if forward else time.asc())
-    by_day = Window.partitionBy("id").orderBy(F.col("day").desc() if forward else F.col("day").asc())
-    edges = (rows.groupBy("id", "day").agg(nearest(value, time).alias("_edge"))
-             .select("id", "day", F.lag("_edge").over(by_day).alias("_across")))
-    return (rows.withColumn("_within", F.lag(value).over(in_day)).join(edges, ["id", "day"])
-            .withColumn("_beside", F.coalesce("_within", "_across")).drop("_within", "_across"))
+    step, nearest = (F.lead, F.min_by) if forward else (F.lag, F.max_by)
+    within = rows.withColumn("_beside", step(value).over(Window.partitionBy(*by).orderBy("received_at")))
+    if "slice" not in by:
+        return within
+    edges = (rows.where("slice is not null").groupBy(*by).agg(nearest(value, F.col("received_at")).alias("_edge"))
+             .select(*by, step("_edge").over(Window.partitionBy("id").orderBy("slice")).alias("_across")))
+    return (within.join(edges, by, "left")
+            .withColumn("_beside", F.coalesce("_beside", "_across")).drop("_across"))
 
 
-def user_history(events: DataFrame) -> DataFrame:
+def user_history(events: DataFrame, long_history: int = 1_000_000) -> DataFrame:
     """Every state a user had, with the period in which it held.
 
     Of several events of a user at one time, the one that decides the current
     state counts. Equal successive states form one period; the last is open.
+
+    Events move between tasks once, by user. Only users with more than ``long_history`` events, too many for one
+    task, are cut into slices of a day; there is at most one of them for as many events.
     """
     columns = [*STATE_COLUMNS, "is_deleted"]
-    states = _states(_timed(events), "id", "day", "received_at")
+    timed, by = _timed(events), ["id"]
+    long_ids = [r["id"] for r in timed.groupBy("id").count().where(F.col("count") > long_history).select("id").collect()]
+    if long_ids:
+        timed, by = timed.withColumn("slice", F.when(F.col("id").isin(long_ids), F.col("day"))), ["id", "slice"]
+    needed = timed.select(*by, "event_type", *STATE_COLUMNS, "received_at")
+    states = _states(needed.repartition(*by), *by, "received_at")
     state = F.struct(*columns)
-    changes = _beside(states, state, forward=False).where(~F.col("_beside").eqNullSafe(state)).drop("_beside")
-    return _beside(changes, F.col("received_at"), forward=True).select(
+    changes = _beside(states, state, False, by).where(~F.col("_beside").eqNullSafe(state)).drop("_beside")
+    return _beside(changes, F.col("received_at"), True, by).select(
         "id", *columns, F.col("received_at").alias("valid_from"), F.col("_beside").alias("valid_to"))
 
 
