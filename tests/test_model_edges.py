@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventweave.functions.text import empty_to_null
 from eventweave.functions.timestamps import day_filter, day_window
-from eventweave.operators.upsert import anti_join_keys, last_file_wins, upsert
+from eventweave.operators.upsert import anti_join_keys, last_file_wins, upsert, upsert_in_ranges
 from eventweave.plans import model
 
 SCHEMA = ("id string, event_type string, username string, user_email string, user_type string, "
@@ -77,6 +77,18 @@ def test_upsert_replaces_key_groups_and_keeps_null_keys(edge):
     assert sorted(r.id for r in removed.collect()) == ["u1", "u2"]
 
 
+def test_upsert_in_ranges_gives_the_same_rows_and_moves_them_once(edge, capsys):
+    delta = edge.where((F.col("id") == "u1") | F.col("received_at").isNull())
+    day = F.to_date("received_at").cast("string")
+    ranged = upsert_in_ranges(edge, delta, "received_at", "day", day)
+    ranged.explain()
+    plan = capsys.readouterr().out
+    # One exchange for the rows with a key and one for those without.
+    assert plan.count("Exchange ") == 2 and "Join" not in plan
+    expected = upsert(edge, delta, "received_at").withColumn("day", day).select(ranged.columns)
+    assert sorted(map(tuple, ranged.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
 def test_last_file_wins_equals_applying_files_in_order(spark, edge):
     delta = edge.withColumn("source_file", F.when(F.col("id") == "u2", "f3").otherwise(F.col("source_file")))
     one_pass = upsert(edge, last_file_wins(delta, "received_at", "source_file"), "received_at")
