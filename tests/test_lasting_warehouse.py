@@ -7,7 +7,7 @@ from datetime import datetime
 from pathlib import Path
 
 from eventweave import jobs
-from eventweave.plans import model
+from eventweave.plans import loads, model
 from eventweave.plans.loads import Loader, load_by_month
 from eventweave.spec import ColumnSpec, TableSpec
 from eventweave.tables import TableStore
@@ -47,6 +47,19 @@ def test_runs_add_up_and_a_repeated_call_changes_nothing(spark, scratch):
     assert {p.name for p in day_one.iterdir()} == after_january
 
 
+def test_an_upsert_that_replaces_many_keys_gives_the_same_history(spark, scratch, monkeypatch):
+    files = [arrival(1, ("a", "2025-01-01 10:00:00"), ("b", "2025-01-02 10:00:00"), ("n", None)),
+             arrival(2, ("c", "2025-01-02 10:00:00"), ("c", "2025-01-02 10:00:00"), ("d", "2025-01-02 11:00:00"))]
+    frame = spark.createDataFrame(files, "file_path string, arrived_at timestamp_ntz, body string")
+    histories = []
+    for most in (loads.MOST_KEYS_SENT, 0):
+        monkeypatch.setattr(loads, "MOST_KEYS_SENT", most)
+        loader = Loader(spark, TableStore(spark, f"{scratch}/{most}"), {"visits": SPEC}, run_column="loaded_in")
+        load_by_month(loader, frame, SPEC)
+        histories.append(as_bag(loader.history(SPEC).select("id", "received_at", "loaded_in").collect()))
+    assert histories[0] == histories[1] and [r[0] for r in histories[0]] == ["a", "c", "c", "d", "n"]
+
+
 def test_a_repeated_load_sets_nothing_aside_twice(spark, scratch):
     def load(*files) -> list:
         frame = spark.createDataFrame(files, "file_path string, arrived_at timestamp_ntz, body string")

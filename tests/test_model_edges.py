@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from eventweave.functions.text import empty_to_null
 from eventweave.functions.timestamps import day_filter, day_window
-from eventweave.operators.upsert import anti_join_keys, last_file_wins, upsert, upsert_in_ranges
+from eventweave.operators.upsert import anti_join_keys, last_file_wins, replaced_keys, upsert, upsert_in_place, upsert_in_ranges
 from eventweave.plans import model
 
 SCHEMA = ("id string, event_type string, username string, user_email string, user_type string, "
@@ -89,6 +89,30 @@ def test_upsert_in_ranges_gives_the_same_rows_and_moves_them_once(edge, capsys):
     assert sorted(map(tuple, ranged.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
 
 
+def test_upsert_in_place_gives_the_same_rows_and_moves_only_the_delta(edge, capsys):
+    delta = edge.where((F.col("id") == "u1") | F.col("received_at").isNull())
+    day = F.to_date("received_at").cast("string")
+    replaced = edge.sparkSession.createDataFrame(replaced_keys(edge, delta, "received_at").collect(), edge.select("received_at").schema)
+    placed = upsert_in_place(edge, delta, "received_at", "day", day, replaced)
+    placed.explain()
+    plan = capsys.readouterr().out
+    assert plan.count(" Exchange ") == 1 and "SortMergeJoin" not in plan
+    expected = upsert(edge, delta, "received_at").withColumn("day", day).select(placed.columns)
+    assert sorted(map(tuple, placed.collect()), key=str) == sorted(map(tuple, expected.collect()), key=str)
+
+
+def test_fact_rows_attach_measures_to_groups_and_repeat_them(spark, capsys):
+    rows = [("2025-01-01", f"u{i}", "Admin" if i % 2 else None, None if i % 3 else "Org") for i in range(12)] + [(None, "u", None, None)] * 2
+    base = model.daily_activity(spark.createDataFrame(rows, "received_at string, username string, user_type string, organization_name string")
+                                .withColumn("received_at", F.col("received_at").cast("timestamp_ntz")))
+    facts = model.fact_rows(base)
+    facts.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+    got = sorted((tuple(r)[1:] for r in facts.collect()), key=str)
+    assert got == sorted([("Org", "Admin", 12, 12, 4, 6)] * 2 + [("Org", None, 12, 12, 4, 6)] * 2 + [(None, "Admin", 12, 12, 8, 6)] * 4
+                         + [(None, None, 12, 12, 8, 6)] * 4 + [(None,) * 6], key=str)
+
+
 def test_last_file_wins_equals_applying_files_in_order(spark, edge):
     delta = edge.withColumn("source_file", F.when(F.col("id") == "u2", "f3").otherwise(F.col("source_file")))
     one_pass = upsert(edge, last_file_wins(delta, "received_at", "source_file"), "received_at")
